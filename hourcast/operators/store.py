@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hourcast.operators.joins import join_small
+from hourcast.operators.joins import fits_broadcast, join_small
 from hourcast.schemas import CELL_KEY
 
 STATE_COLUMNS = (*CELL_KEY, "value", "version_ts", "seq")
@@ -159,3 +159,33 @@ def value_intervals(log: DataFrame, cell_filter: Column) -> DataFrame:
         *CELL_KEY, "w.op", "w.value",
         F.col("version_ts").alias("valid_from"),
         F.lead("version_ts").over(order).alias("valid_to"))
+
+
+# Spread of a hot row key over tasks when the intervals are too big to send
+# to every executor.
+SALT_BUCKETS = 32
+
+
+def asof_lookup(events: DataFrame, intervals: DataFrame, time_col: str, salt_col: str,
+                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Each event with the interval of its ``row_key`` that holds its time.
+
+    A left join: an event before the first write of its key, or whose key
+    was never written, gets NULL interval columns. Small interval tables are
+    broadcast after a size check. Otherwise both sides are salted: each
+    event takes one of ``salt_buckets`` buckets by a hash of ``salt_col`` and
+    every interval is copied to all buckets, so the events of a key asked for
+    very often are spread over many tasks.
+    """
+    iv = intervals.select(F.col("row_key").alias("_iv_key"), "op", "value", "valid_from", "valid_to")
+    t = F.col(time_col)
+    inside = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    if fits_broadcast(iv):
+        cond = (F.col("row_key") == F.col("_iv_key")) & inside
+        return events.join(F.broadcast(iv), cond, "left").drop("_iv_key")
+    salted_events = events.withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets)).cast("int"))
+    salted_iv = iv.withColumn("_iv_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = ((F.col("row_key") == F.col("_iv_key")) & (F.col("_salt") == F.col("_iv_salt")) & inside)
+    return (salted_events.join(salted_iv, cond, "left")
+            .drop("_iv_key", "_salt", "_iv_salt"))

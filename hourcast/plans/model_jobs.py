@@ -171,11 +171,16 @@ def prediction_cells(scored_grid: DataFrame) -> DataFrame:
 
 
 def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells: DataFrame,
-            store_table: str, version_ts, token: str) -> DataFrame:
-    """Upsert ``cells`` into ``store_table`` of the store snapshot; new version."""
+            store_table: str | None, version_ts: dt.datetime, token: str) -> DataFrame:
+    """Upsert ``cells`` into the store snapshot as a new committed version.
+
+    The cells go to ``store_table``, or to their own ``store_table`` column
+    when it is None. All get one new write number, above every existing one.
+    """
     top_seq = existing.agg(F.max("seq")).first()[0] or 0
+    table = F.col("store_table") if store_table is None else F.lit(store_table)
     updates = cells.select(
-        F.lit(store_table).alias("store_table"), "row_key", "family", "qualifier",
+        table.alias("store_table"), "row_key", "family", "qualifier",
         F.lit("put").alias("op"), "value",
         F.lit(version_ts).cast("timestamp_ntz").alias("version_ts"),
         F.lit(top_seq + 1).cast("bigint").alias("seq"))

@@ -1,0 +1,58 @@
+"""Streaming jobs and their whole-table runs.
+
+Each ``stream_*`` function streams one landed table of a data folder to the
+end, into a fresh table store under the session's checkpoint folder, and
+returns the resulting table. The job classes in :mod:`hourcast.streaming.jobs`
+run the same queries continuously against a landing folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hourcast.plans import inputs
+from hourcast.sources.tables import TableStore
+from hourcast.streaming.jobs import (CellStateStream, HourlyCountStream, IncidentIngestStream,
+                                     PredictionRequestStream, RequestStatusStream)
+
+
+def stream_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = IncidentIngestStream(spark, data_dir,
+                               TableStore.fresh(spark, "stream_incident_ingest"),
+                               file_glob="incident_reports.parquet")
+    job.run_to_end()
+    return job.table()
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = HourlyCountStream(spark, data_dir,
+                            TableStore.fresh(spark, "stream_hourly_counts"),
+                            file_glob="incident_reports.parquet")
+    job.run_to_end()
+    return job.table()
+
+
+def stream_cell_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = CellStateStream(spark, data_dir,
+                          TableStore.fresh(spark, "stream_cell_state"),
+                          file_glob="cell_versions.parquet")
+    job.run_to_end()
+    return job.table()
+
+
+def stream_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = PredictionRequestStream(spark, data_dir,
+                                  TableStore.fresh(spark, "stream_prediction_requests"),
+                                  inputs.cell_log(spark, data_dir),
+                                  file_glob="predict_requests.parquet")
+    job.run_to_end()
+    return job.table()
+
+
+def stream_request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = RequestStatusStream(spark, data_dir,
+                              TableStore.fresh(spark, "stream_request_status_counts"),
+                              inputs.store_state(spark, data_dir),
+                              file_glob="predict_requests.parquet")
+    job.run_to_end()
+    return job.table()
