@@ -31,16 +31,19 @@ def parse_event_time(c: Column | str) -> Column:
     12 AM is hour 0 and 12 PM is hour 12. NULL, empty, ISO and other layouts,
     missing seconds, trailing text, hours outside 1-12, minutes or seconds
     above 59 and impossible dates (30 February, month 13, day 0) give NULL.
+    One pattern match checks the layout; the fields are then cut out with
+    single-character splits, which need no regular expression.
     """
     c = F.col(c) if isinstance(c, str) else c
-    matched = c.rlike(EVENT_TIME_PATTERN)
-    month = _group(c, EVENT_TIME_PATTERN, 1).try_cast("int")
-    day = _group(c, EVENT_TIME_PATTERN, 2).try_cast("int")
-    year = _group(c, EVENT_TIME_PATTERN, 3).try_cast("int")
-    hour12 = _group(c, EVENT_TIME_PATTERN, 4).try_cast("int")
-    minute = _group(c, EVENT_TIME_PATTERN, 5).try_cast("int")
-    second = _group(c, EVENT_TIME_PATTERN, 6).try_cast("int")
-    pm = _group(c, EVENT_TIME_PATTERN, 7) == F.lit("PM")
+    date_part = F.substring_index(c, " ", 1)
+    time_part = F.substring_index(F.substring_index(c, " ", 2), " ", -1)
+    month = F.substring_index(date_part, "/", 1).try_cast("int")
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(date_part, "/", -1).try_cast("int")
+    hour12 = F.substring_index(time_part, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(time_part, ":", 2), ":", -1).try_cast("int")
+    second = F.substring_index(time_part, ":", -1).try_cast("int")
+    pm = F.substring_index(c, " ", -1) == F.lit("PM")
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     in_range = (
         hour12.between(1, 12)
@@ -49,8 +52,8 @@ def parse_event_time(c: Column | str) -> Column:
         & (year >= 1)
     )
     return F.when(
-        matched & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour24, minute, second),
+        c.rlike(EVENT_TIME_PATTERN),
+        F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)),
     )
 
 

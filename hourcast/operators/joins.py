@@ -19,12 +19,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Column | list[str] | str,
-               how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               how: str = "left", max_rows: int = BROADCAST_MAX_ROWS,
+               bound: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when it is proven small.
 
-    Beyond the bound the join is left to Spark's shuffle join, where adaptive
-    execution splits skewed partitions.
+    ``bound`` may name a cheaper DataFrame with at least as many rows as
+    ``small`` (for example the input of an aggregation or filter that
+    produced it); its count is checked instead. Beyond the bound the join is
+    left to Spark's shuffle join, where adaptive execution splits skewed
+    partitions.
     """
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small if bound is None else bound, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -45,11 +45,18 @@ HOURLY_COLUMNS = ("day", "hour", "crime_count", "tmax", "tmin", "prcp", "snow",
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
-    """Rows whose nine features are all present and not NaN."""
+    """Rows whose nine features are all present and not NaN.
+
+    Only fractional columns can hold NaN, so only they are checked for it;
+    fewer conditions also means fewer copies of the time parsing when Spark
+    pushes the filter below the hourly aggregation.
+    """
     ok = F.lit(True)
     for c in FEATURES:
         col = F.col(c)
-        ok = ok & col.isNotNull() & ~F.isnan(col.cast("double"))
+        ok = ok & col.isNotNull()
+        if isinstance(featured.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            ok = ok & ~F.isnan(col)
     return featured.where(ok)
 
 
@@ -269,7 +276,14 @@ def train(featured: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_
           split_seed: int = SPLIT_SEED, forest_seed: int = FOREST_SEED) -> ModelRun:
     """Split, fit once and evaluate; the complete rows are persisted meanwhile."""
     total = featured.count()
-    rows = split_train_test(complete_rows(featured), split_seed).persist(StorageLevel.MEMORY_AND_DISK)
+    # The hourly table is bounded by the calendar (hours x weather tuples),
+    # not by incident volume; spreading it over every core keeps the many
+    # passes of tree training parallel after adaptive execution has
+    # coalesced the small aggregate into few partitions.
+    parallelism = featured.sparkSession.sparkContext.defaultParallelism
+    rows = (split_train_test(complete_rows(featured), split_seed)
+            .repartition(parallelism)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         stats = rows.agg(
             F.count(F.lit(1)).alias("n"),

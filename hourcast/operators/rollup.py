@@ -28,7 +28,7 @@ def enrich_with_weather(incidents: DataFrame, weather: DataFrame) -> DataFrame:
     w = weather.where(F.col("weather_day").isNotNull()).select(
         F.col("weather_day").alias("_wday"), *WEATHER_ORDER)
     inc = incidents.withColumn("_day", F.to_date("crime_ts"))
-    joined = join_small(inc, w, inc["_day"] == w["_wday"], "left")
+    joined = join_small(inc, w, inc["_day"] == w["_wday"], "left", bound=weather)
     return joined.select(*incidents.columns, *WEATHER_ORDER)
 
 
@@ -55,7 +55,8 @@ def hourly_counts(incidents: DataFrame, weather: DataFrame) -> DataFrame:
     """
     counts = incidents_by_day_hour(incidents)
     tuples = weather_tuples(weather)
-    joined = join_small(counts, tuples, counts["day"] == tuples["weather_day"], "left")
+    joined = join_small(counts, tuples, counts["day"] == tuples["weather_day"], "left",
+                        bound=weather)
     return joined.select(
         "day", "hour",
         (F.col("incidents") * F.coalesce(F.col("copies"), F.lit(1))).alias("crime_count"),
@@ -86,7 +87,8 @@ def daily_incidents_with_weather(incidents: DataFrame, weather: DataFrame) -> Da
     """
     daily = daily_counts(incidents)
     summary = daily_weather_summary(weather)
-    joined = join_small(daily, summary, daily["day"] == summary["weather_day"], "left")
+    joined = join_small(daily, summary, daily["day"] == summary["weather_day"], "left",
+                        bound=weather)
     one = F.col("weather_rows") == 1
     return joined.select(
         "day", "incidents",
