@@ -18,9 +18,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around text: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def strip_white(c: Column | str) -> Column:
+    """Remove surrounding white space (no regular expression needed)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
     """Remove surrounding white space and upper-case; NULL stays NULL."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(strip_white(c))
 
 
 def clean_key(c: Column | str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hourcast.functions.text import strip_white
+
 # Incident event time: month/day/year hour:minute:second AM|PM on a 12-hour
 # clock. Month, day and hour take one or two digits; minutes and seconds two;
 # the year four. The whole string must match.
@@ -63,7 +65,7 @@ def parse_iso_day(c: Column | str) -> Column:
     Other layouts (``01/05/2024``, ``20240105``) and impossible dates give NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = strip_white(c)
     year = _group(t, ISO_DAY_PATTERN, 1).try_cast("int")
     month = _group(t, ISO_DAY_PATTERN, 2).try_cast("int")
     day = _group(t, ISO_DAY_PATTERN, 3).try_cast("int")

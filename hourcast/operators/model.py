@@ -242,7 +242,8 @@ def cross_validate(rows: DataFrame, trees=TUNE_TREES, depths=TUNE_DEPTHS,
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=seed, parallelism=parallelism)
-    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    data = rows.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = cv.fit(data)
     finally:

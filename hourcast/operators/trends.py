@@ -1,9 +1,11 @@
 """Time series over the incident history and data-quality reports on time.
 
-Daily series are small (one row per day of the history, whatever the
-incident volume), but they are still computed without a global sort: the
-trailing 28-day sum spreads each day's count onto the 28 days it belongs to
-and adds them up with an ordinary grouping.
+Daily and monthly series are small (one row per day or month of the
+history, whatever the incident volume). Where a report uses such a series
+more than once it is written to the checkpoint folder first, so the
+incidents are scanned once. The trailing 28-day sum spreads each day's
+count onto the 28 days it belongs to and adds them up with an ordinary
+grouping, without a global sort.
 """
 
 from __future__ import annotations
@@ -13,17 +15,20 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.timeparse import micros_between
 from hourcast.operators.rollup import daily_counts
+from hourcast.sources.tables import reliable_checkpoint
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 # A record is late when it lands more than 30 days after the event.
 LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
 
 
-def calendar(incidents: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last event date, inclusive."""
-    bounds = (incidents.where(F.col("crime_ts").isNotNull())
-              .agg(F.min(F.to_date("crime_ts")).alias("first_day"),
-                   F.max(F.to_date("crime_ts")).alias("last_day")))
+def calendar(daily: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last day of a daily series.
+
+    Taking the bounds from the (small) daily counts rather than from the
+    incidents lets Spark reuse one aggregation for both.
+    """
+    bounds = daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     return bounds.select(F.explode(F.sequence(
         "first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"))
 
@@ -31,8 +36,11 @@ def calendar(incidents: DataFrame) -> DataFrame:
 def monthly_incident_trend(incidents: DataFrame) -> DataFrame:
     """Incidents per (year, month) and the change against a year earlier."""
     timed = incidents.where(F.col("crime_ts").isNotNull())
-    monthly = (timed.groupBy(F.year("crime_ts").alias("year"), F.month("crime_ts").alias("month"))
-               .agg(F.count(F.lit(1)).alias("incidents")))
+    # One row per month of the history: written to the checkpoint folder so
+    # both sides of the year-over-year join read it instead of the incidents.
+    monthly = reliable_checkpoint(
+        timed.groupBy(F.year("crime_ts").alias("year"), F.month("crime_ts").alias("month"))
+        .agg(F.count(F.lit(1)).alias("incidents")))
     year_before = monthly.select((F.col("year") + 1).alias("year"), "month",
                                  F.col("incidents").alias("prior"))
     return (monthly.join(year_before, ["year", "month"], "left")
@@ -42,13 +50,13 @@ def monthly_incident_trend(incidents: DataFrame) -> DataFrame:
 
 def rolling_28day_incidents(incidents: DataFrame, window_days: int = 28) -> DataFrame:
     """Daily incidents with the trailing ``window_days`` total and mean."""
-    daily = daily_counts(incidents)
+    daily = reliable_checkpoint(daily_counts(incidents))
     spread = (daily.select(
                   F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("k"),
                   "day", "incidents")
               .groupBy(F.date_add("day", F.col("k")).alias("day"))
               .agg(F.sum("incidents").alias("sum_n")))
-    days = calendar(incidents)
+    days = calendar(daily)
     return (days.join(daily, "day", "left").join(spread, "day", "left")
             .select("day",
                     F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
@@ -74,8 +82,9 @@ def weather_coverage_gaps(incidents: DataFrame, weather: DataFrame) -> DataFrame
     """Days of the incident history with no weather row, and their incidents."""
     covered = weather.where(F.col("weather_day").isNotNull()).select(
         F.col("weather_day").alias("day")).distinct()
-    gaps = calendar(incidents).join(covered, "day", "left_anti")
-    return (gaps.join(daily_counts(incidents), "day", "left")
+    daily = reliable_checkpoint(daily_counts(incidents))
+    gaps = calendar(daily).join(covered, "day", "left_anti")
+    return (gaps.join(daily, "day", "left")
             .select("day", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents")))
 
 
