@@ -8,6 +8,8 @@ expressions are safe under ANSI mode and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,3 +79,13 @@ def parse_iso_day(c: Column | str) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """Signed microseconds from ``start`` to ``end`` (zoneless timestamps)."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def ntz_literal(moment: dt.datetime | str) -> Column:
+    """A zoneless timestamp literal with exactly the given wall-clock time.
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    text = moment.isoformat(sep=" ") if isinstance(moment, dt.datetime) else moment
+    return F.lit(text).cast("timestamp_ntz")

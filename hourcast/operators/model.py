@@ -85,9 +85,20 @@ def split_column(seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE,
 
 
 def split_train_test(rows: DataFrame, seed: int = SPLIT_SEED,
-                     train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``split``: about ``train_share`` of rows go to 'train', the rest to 'test'."""
-    return rows.withColumn("split", split_column(seed, train_share))
+                     train_share: float = TRAIN_SHARE, method: str = "hash") -> DataFrame:
+    """Add ``split``: about ``train_share`` of rows go to 'train', the rest to 'test'.
+
+    ``method='hash'`` (the default) is stable across reruns and partition
+    layouts. ``method='random'`` uses ``randomSplit``, whose parts depend on
+    how the input is partitioned.
+    """
+    if method == "hash":
+        return rows.withColumn("split", split_column(seed, train_share))
+    if method == "random":
+        train, test = rows.randomSplit([train_share, 1.0 - train_share], seed=seed)
+        return (train.withColumn("split", F.lit("train"))
+                .unionByName(test.withColumn("split", F.lit("test"))))
+    raise ValueError(f"unknown split method {method!r}")
 
 
 def md5_split_column(seed: int = SPLIT_SEED, train_percent: int = 80) -> F.Column:

@@ -21,6 +21,7 @@ from pyspark.sql import Window
 
 from hourcast.operators.joins import fits_broadcast, join_small
 from hourcast.schemas import CELL_KEY
+from hourcast.functions.timeparse import ntz_literal
 
 STATE_COLUMNS = (*CELL_KEY, "value", "version_ts", "seq")
 WRITE_COLUMNS = (*CELL_KEY, "op", "value", "version_ts", "seq")
@@ -50,7 +51,7 @@ def latest_cell_state(log: DataFrame) -> DataFrame:
 
 def cell_state_as_of(log: DataFrame, moment: dt.datetime) -> DataFrame:
     """The store as it stood just before ``moment`` (writes strictly before)."""
-    return latest_cell_state(log.where(F.col("version_ts") < F.lit(moment).cast("timestamp_ntz")))
+    return latest_cell_state(log.where(F.col("version_ts") < ntz_literal(moment)))
 
 
 def cell_version_history(log: DataFrame, keep: int = 3) -> DataFrame:

@@ -18,6 +18,7 @@ from hourcast.operators.joins import join_small
 from hourcast.plans import inputs
 from hourcast.sources import landed
 from hourcast.sources.tables import TableStore
+from hourcast.functions.timeparse import ntz_literal
 
 
 def _store(spark: SparkSession, store: TableStore | None, job: str) -> TableStore:
@@ -103,9 +104,9 @@ class IncrementalIngest:
         if self.store.committed_token(self.TABLE, token):
             return 0
         mark = self.high_water_mark()
-        rows = self.source.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+        rows = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
-            rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
+            rows = rows.where(F.col("landed_at") > ntz_literal(mark))
         self.store.write_version(ingest.normalize_incidents(rows), self.TABLE, token=token)
         return 1
 
@@ -167,11 +168,11 @@ class HourlyRefresh:
         if any(t == token for _, t in commits):
             return 0
         mark = commits[-1][1] if commits else None
-        upto = F.lit(cutoff).cast("timestamp_ntz")
+        upto = ntz_literal(cutoff)
         landed_so_far = ingest.normalize_incidents(self.source.where(F.col("landed_at") <= upto))
         new = landed_so_far
         if mark is not None:
-            new = new.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
+            new = new.where(F.col("landed_at") > ntz_literal(mark))
         touched = new.select(F.to_date("crime_ts").alias("t_day")).distinct()
         day = F.to_date("crime_ts")
         affected = join_small(landed_so_far, touched, day.eqNullSafe(F.col("t_day")), "left_semi")

@@ -22,6 +22,7 @@ from hourcast.operators import scenarios, store
 from hourcast.operators.profiles import hourly_profile
 from hourcast.plans import inputs
 from hourcast.sources.tables import TableStore
+from hourcast.functions.timeparse import ntz_literal
 
 _FITS: dict[tuple[str, str, int, int], M.ModelRun] = {}
 
@@ -159,11 +160,20 @@ def importance_cells(importances: DataFrame, row_key: str = "model_v1") -> DataF
 PREDICTION_QUALIFIERS = ("y_hat", "hour", "day_of_week", "tmax", "prcp", "snow", "snwd")
 
 
+def prediction_rows(scored_grid: DataFrame) -> DataFrame:
+    """The published predictions as a typed table keyed by row key.
+
+    Columns: row_key, y_hat, hour, day_of_week, tmax, prcp, snow, snwd (the
+    grid's tmin is not kept: it follows from tmax).
+    """
+    return scored_grid.select(scenarios.grid_key(scored_grid).alias("row_key"),
+                              F.col("prediction").alias("y_hat"), "hour", "day_of_week",
+                              "tmax", "prcp", "snow", "snwd")
+
+
 def prediction_cells(scored_grid: DataFrame) -> DataFrame:
     """Seven ``pred`` cells per scenario under its grid row key (tmin not stored)."""
-    keyed = scored_grid.select(scenarios.grid_key(scored_grid).alias("row_key"),
-                               F.col("prediction").alias("y_hat"), "hour", "day_of_week",
-                               "tmax", "prcp", "snow", "snwd")
+    keyed = prediction_rows(scored_grid)
     stack = ", ".join(f"'{q}', CAST({q} AS DOUBLE)" for q in PREDICTION_QUALIFIERS)
     return keyed.selectExpr(
         "row_key", "'pred' AS family",
@@ -182,7 +192,7 @@ def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells:
     updates = cells.select(
         table.alias("store_table"), "row_key", "family", "qualifier",
         F.lit("put").alias("op"), "value",
-        F.lit(version_ts).cast("timestamp_ntz").alias("version_ts"),
+        ntz_literal(version_ts).alias("version_ts"),
         F.lit(top_seq + 1).cast("bigint").alias("seq"))
     tables.write_version(store.upsert_cells(existing, updates), "store", token=token)
     return tables.read_snapshot("store")

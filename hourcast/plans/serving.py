@@ -12,6 +12,7 @@ from hourcast.operators import scenarios, store
 from hourcast.operators.joins import join_small
 from hourcast.plans import inputs
 from hourcast.sources.tables import TableStore
+from hourcast.functions.timeparse import ntz_literal
 
 # The audit moment used by the as-of and upsert reports.
 AUDIT_MOMENT = dt.datetime(2025, 7, 1)
@@ -42,7 +43,7 @@ def upsert_cells(spark: SparkSession, data_dir: str, moment: dt.datetime = AUDIT
     """
     tables = tables if tables is not None else TableStore.fresh(spark, "upsert_cells")
     log = inputs.cell_log(spark, data_dir)
-    before = F.col("version_ts") < F.lit(moment).cast("timestamp_ntz")
+    before = F.col("version_ts") < ntz_literal(moment)
     tables.write_version(store.latest_cell_state(log.where(before)), "store", token="base")
     existing = tables.read_snapshot("store")
     updates = store.winning_writes(log.where(~before))

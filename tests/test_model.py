@@ -107,3 +107,12 @@ def test_cross_validation_mechanics(spark):
     assert all(math.isfinite(r.mean_rmse) and r.mean_rmse > 0 for r in out)
     best = min(out, key=lambda r: r.mean_rmse)
     assert best.rank == 1
+
+
+def test_random_split_method_is_complete(spark):
+    rows = M.complete_rows(profiles.add_calendar_features(_planted_hourly(spark, days=30)))
+    split = M.split_train_test(rows, method="random")
+    assert split.count() == rows.count()
+    assert split.drop("split").exceptAll(rows).count() == 0
+    with pytest.raises(ValueError):
+        M.split_train_test(rows, method="other")

@@ -174,3 +174,13 @@ def test_asof_lookup_matches_brute_force(spark):
                     4: ("put", 3.0), 5: ("delete", None), 6: ("delete", None), 7: ("put", 6.0),
                     8: ("put", 6.0)}
         assert got == expected
+
+
+def test_prediction_rows_and_cells(spark):
+    from hourcast.plans.model_jobs import prediction_rows
+    grid = scenarios.build_scenario_grid(spark).withColumn("prediction", F.col("hour") * 1.0)
+    rows = prediction_rows(grid)
+    assert rows.count() == 8064 and rows.select("row_key").distinct().count() == 8064
+    r = rows.where("row_key = '7_0_-10_0_5_0'").first()
+    assert (r.day_of_week, r.hour, r.tmax, r.snow, r.y_hat) == (7, 0, -10.0, 5.0, 0.0)
+    assert prediction_cells(grid).count() == 8064 * 7
