@@ -53,7 +53,19 @@ def hourly_counts(incidents: DataFrame, weather: DataFrame) -> DataFrame:
     Columns: day, hour, crime_count, tmax, tmin, prcp, snow, snwd. Hours
     without incidents have no row; NULL is an ordinary group value.
     """
-    counts = incidents_by_day_hour(incidents)
+    return hourly_from_counts(incidents_by_day_hour(incidents), weather)
+
+
+def add_counts(*counts: DataFrame) -> DataFrame:
+    """Sum several (day, hour, incidents) tables; counts are additive."""
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return union.groupBy("day", "hour").agg(F.sum("incidents").alias("incidents"))
+
+
+def hourly_from_counts(counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """The hourly table from incident counts per (day, hour) and the weather."""
     tuples = weather_tuples(weather)
     joined = join_small(counts, tuples, counts["day"] == tuples["weather_day"], "left",
                         bound=weather)

@@ -142,14 +142,21 @@ def incremental_incident_ingest(spark: SparkSession, data_dir: str, runs: int =
 class HourlyRefresh:
     """Keeps the hourly table current as incidents land, one day at a time.
 
-    A refresh finds the days (by event date; a NULL time is one special day)
-    of rows landed since the last committed mark, recomputes every hourly row
-    of those days from all rows landed so far, and writes a new snapshot: the
-    untouched days of the previous snapshot plus the recomputed days. Readers
-    see either the old or the new snapshot, never a day half replaced.
+    Two snapshot tables are kept: ``day_hour_counts``, incident rows per
+    (event day, hour), which only grows by addition, and ``hourly``. A
+    refresh scans only the rows landed since the last committed mark, adds
+    their counts, finds their days (a NULL time is one special day), and
+    recomputes every hourly row of those days from the updated counts of all
+    rows landed so far and the current weather. The new ``hourly`` snapshot
+    holds the untouched days of the previous one plus the recomputed days;
+    readers see either the old or the new snapshot, never a day half
+    replaced. Both snapshots are bounded by the calendar (days x 24 hours x
+    weather tuples), so a refresh costs the new rows plus the snapshots, not
+    the whole history.
     """
 
     TABLE = "hourly"
+    COUNTS = "day_hour_counts"
 
     def __init__(self, store: TableStore, source: DataFrame, weather: DataFrame):
         self.store = store
@@ -159,24 +166,33 @@ class HourlyRefresh:
     def _hourly_schema(self):
         return rollup.hourly_counts(ingest.normalize_incidents(self.source), self.weather).schema
 
+    def _counts_schema(self):
+        return rollup.incidents_by_day_hour(ingest.normalize_incidents(self.source)).schema
+
     def table(self) -> DataFrame:
         return self.store.read_snapshot(self.TABLE, schema=self._hourly_schema())
 
+    def counts(self) -> DataFrame:
+        return self.store.read_snapshot(self.COUNTS, schema=self._counts_schema())
+
     def refresh(self, cutoff: dt.datetime) -> int:
         token = _mark_text(cutoff)
         commits = self.store.commits(self.TABLE)
         if any(t == token for _, t in commits):
             return 0
         mark = commits[-1][1] if commits else None
-        upto = ntz_literal(cutoff)
-        landed_so_far = ingest.normalize_incidents(self.source.where(F.col("landed_at") <= upto))
-        new = landed_so_far
+        new = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
             new = new.where(F.col("landed_at") > ntz_literal(mark))
-        touched = new.select(F.to_date("crime_ts").alias("t_day")).distinct()
-        day = F.to_date("crime_ts")
-        affected = join_small(landed_so_far, touched, day.eqNullSafe(F.col("t_day")), "left_semi")
-        recomputed = rollup.hourly_counts(affected, self.weather)
+        # The new rows' counts (at most days x 24 rows) are used three times;
+        # writing them to the checkpoint folder scans the new rows once.
+        delta = rollup.incidents_by_day_hour(ingest.normalize_incidents(new)).checkpoint(eager=True)
+        if not self.store.committed_token(self.COUNTS, token):
+            self.store.write_version(rollup.add_counts(self.counts(), delta), self.COUNTS, token=token)
+        touched = delta.select(F.col("day").alias("t_day")).distinct()
+        counts = self.store.read_snapshot(self.COUNTS)
+        affected = join_small(counts, touched, counts["day"].eqNullSafe(F.col("t_day")), "left_semi")
+        recomputed = rollup.hourly_from_counts(affected, self.weather)
         previous = self.table()
         kept = join_small(previous, touched, previous["day"].eqNullSafe(F.col("t_day")), "left_anti")
         self.store.write_version(kept.unionByName(recomputed), self.TABLE, token=token)

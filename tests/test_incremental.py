@@ -23,6 +23,18 @@ class CrashingStore(TableStore):
         raise Crash("stopped before commit")
 
 
+class CrashingOnStore(TableStore):
+    """Commits other tables normally but stops before committing ``hourly``."""
+
+    def write_version(self, df, name, token=None):
+        if name != "hourly":
+            return super().write_version(df, name, token)
+        commits = self.commits(name)
+        version = (max(v for v, _ in commits) + 1) if commits else 1
+        df.write.mode("overwrite").parquet(self._version_path(name, version))
+        raise Crash("stopped between the counts and the hourly commit")
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -52,6 +64,8 @@ def test_hourly_refresh_equals_full_rollup(spark, tiny_dir, scratch):
     job.refresh(cuts[0])
     with pytest.raises(Crash):
         ingest_jobs.HourlyRefresh(CrashingStore(spark, scratch), source, weather).refresh(cuts[1])
+    with pytest.raises(Crash):
+        ingest_jobs.HourlyRefresh(CrashingOnStore(spark, scratch), source, weather).refresh(cuts[1])
     for c in cuts[1:]:
         job.refresh(c)
     before = job.table()
