@@ -29,36 +29,29 @@ def _group(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx)
 
 
+# The same layout as a datetime pattern: 1-2 digit month, day and 12-hour
+# clock hour, 2-digit minutes and seconds, 4-digit year, AM/PM marker.
+EVENT_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
+
+
 def parse_event_time(c: Column | str) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM`` text into a zoneless timestamp.
 
     12 AM is hour 0 and 12 PM is hour 12. NULL, empty, ISO and other layouts,
     missing seconds, trailing text, hours outside 1-12, minutes or seconds
     above 59 and impossible dates (30 February, month 13, day 0) give NULL.
-    One pattern match checks the layout; the fields are then cut out with
-    single-character splits, which need no regular expression.
+
+    The pattern match pins the exact layout; the strict datetime parser then
+    rejects impossible values. ``try_to_timestamp`` only decides validity
+    (a wall-clock time inside a daylight-saving gap is still valid there),
+    and ``to_timestamp_ntz`` produces the value with no time zone applied.
+    Both are single compact expressions, which keeps generated code small
+    when Spark copies the parse into pushed-down filters.
     """
     c = F.col(c) if isinstance(c, str) else c
-    date_part = F.substring_index(c, " ", 1)
-    time_part = F.substring_index(F.substring_index(c, " ", 2), " ", -1)
-    month = F.substring_index(date_part, "/", 1).try_cast("int")
-    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).try_cast("int")
-    year = F.substring_index(date_part, "/", -1).try_cast("int")
-    hour12 = F.substring_index(time_part, ":", 1).try_cast("int")
-    minute = F.substring_index(F.substring_index(time_part, ":", 2), ":", -1).try_cast("int")
-    second = F.substring_index(time_part, ":", -1).try_cast("int")
-    pm = F.substring_index(c, " ", -1) == F.lit("PM")
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    in_range = (
-        hour12.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-        & (year >= 1)
-    )
-    return F.when(
-        c.rlike(EVENT_TIME_PATTERN),
-        F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)),
-    )
+    fmt = F.lit(EVENT_TIME_FORMAT)
+    valid = c.rlike(EVENT_TIME_PATTERN) & F.try_to_timestamp(c, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(c, fmt))
 
 
 def parse_iso_day(c: Column | str) -> Column:

@@ -51,8 +51,13 @@ def mean_incidents_by_hour(hourly: DataFrame) -> DataFrame:
 
 
 def hourly_profile_by_weekday(featured: DataFrame) -> DataFrame:
-    """168 rows: rows and mean crime_count per weekday and hour (0.0 if none)."""
-    agg = (featured.where(F.col("day").isNotNull())
+    """168 rows: rows and mean crime_count per weekday and hour (0.0 if none).
+
+    Rows without a day have no weekday, so the join to the 168-cell axis
+    leaves them out without a filter (a filter here would be pushed into the
+    scan and evaluate the time parsing a second time).
+    """
+    agg = (featured
            .groupBy("day_of_week", "hour")
            .agg(F.count(F.lit(1)).alias("rows"), F.avg("crime_count").alias("avg_crime_count")))
     spark = featured.sparkSession

@@ -123,3 +123,17 @@ def test_clean_text(spark):
     df = spark.createDataFrame([("Theft",), ("THEFT ",), ("  theft\t",), (None,)], "s string")
     assert [r.c for r in df.select(clean_text("s").alias("c")).collect()] == [
         "THEFT", "THEFT", "THEFT", None]
+
+
+@pytest.mark.parametrize("zone", ["America/Chicago", "Europe/London", "UTC"])
+def test_event_time_ignores_session_time_zone(spark, zone):
+    # 02:30 on 10 March 2024 does not exist in Chicago (clocks jump to 03:00);
+    # as a zoneless wall-clock time it must stay 02:30.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("03/10/2024 02:30:00 AM",), ("03/31/2024 01:30:00 AM",)], "s string")
+        got = [r.t for r in df.select(parse_event_time("s").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 31, 1, 30)]
