@@ -90,9 +90,11 @@ def hourly_profile_zero_filled(incidents: DataFrame) -> DataFrame:
 
     Days without incidents count as zeros: the per-hour count is divided by
     the number of calendar days from the first to the last event date.
+    Incidents without a time fall in the NULL hour, which the 24-hour axis
+    leaves out, and ``min``/``max`` skip their NULL day, so no filter (and no
+    second evaluation of the time parsing) is needed.
     """
-    timed = incidents.where(F.col("crime_ts").isNotNull()).select(
-        F.hour("crime_ts").alias("hour"), F.to_date("crime_ts").alias("day"))
+    timed = incidents.select(F.hour("crime_ts").alias("hour"), F.to_date("crime_ts").alias("day"))
     per_hour = (timed.groupBy("hour")
                 .agg(F.count(F.lit(1)).alias("incidents"),
                      F.min("day").alias("first_day"), F.max("day").alias("last_day")))

@@ -23,8 +23,23 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Give a scan that arrives in fewer splits than cores one split per core.
+
+    A landing of many files is already split widely and is returned as it
+    is. A landing of one large row group would otherwise run all per-row
+    work (time parsing, cleaning) in a single task; a round-robin exchange
+    spreads it before that work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "incident_reports")
+    """The landed incident records, the largest table."""
+    return spread_narrow_scan(read_landed(spark, data_dir, "incident_reports"))
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
