@@ -41,15 +41,18 @@ TUNE_TREES = (20, 50, 100)
 TUNE_DEPTHS = (5, 10, 15)
 TUNE_FOLDS = 3
 
-HOURLY_COLUMNS = ("day", "hour", "crime_count", "tmax", "tmin", "prcp", "snow", "snwd")
+class IncompleteRowsError(ValueError):
+    """Model input holds rows with a missing or NaN feature."""
 
 
-def complete_rows(featured: DataFrame) -> DataFrame:
+def complete_rows(featured: DataFrame, on_missing: str = "drop") -> DataFrame:
     """Rows whose nine features are all present and not NaN.
 
-    Only fractional columns can hold NaN, so only they are checked for it;
-    fewer conditions also means fewer copies of the time parsing when Spark
-    pushes the filter below the hourly aggregation.
+    ``on_missing='drop'`` sets the other rows aside; ``on_missing='error'``
+    raises instead when there is any. Only fractional columns can hold NaN,
+    so only they are checked for it; fewer conditions also means fewer
+    copies of the time parsing when Spark pushes the filter below the hourly
+    aggregation.
     """
     ok = F.lit(True)
     for c in FEATURES:
@@ -57,6 +60,11 @@ def complete_rows(featured: DataFrame) -> DataFrame:
         ok = ok & col.isNotNull()
         if isinstance(featured.schema[c].dataType, (T.DoubleType, T.FloatType)):
             ok = ok & ~F.isnan(col)
+    if on_missing == "error":
+        if featured.where(~ok).limit(1).count():
+            raise IncompleteRowsError("model input has rows with a missing or NaN feature")
+    elif on_missing != "drop":
+        raise ValueError(f"unknown on_missing {on_missing!r}")
     return featured.where(ok)
 
 

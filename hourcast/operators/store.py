@@ -24,7 +24,6 @@ from hourcast.schemas import CELL_KEY
 from hourcast.functions.timeparse import ntz_literal
 
 STATE_COLUMNS = (*CELL_KEY, "value", "version_ts", "seq")
-WRITE_COLUMNS = (*CELL_KEY, "op", "value", "version_ts", "seq")
 
 
 def distinct_writes(log: DataFrame) -> DataFrame:

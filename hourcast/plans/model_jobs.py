@@ -139,9 +139,6 @@ def cross_validate_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing ------------------------------------------------------------------
 
-PUBLISH_COLUMNS = ("row_key", "family", "qualifier", "value")
-
-
 def profile_cells(hourly: DataFrame, row_key: str = "ALL") -> DataFrame:
     """One ``count`` cell per hour with rows: the unrounded mean count."""
     prof = hourly_profile(hourly)

@@ -19,7 +19,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -151,11 +150,3 @@ class TableStore:
         paths = [self._version_path(name, v) for v in versions]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_columns_in_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

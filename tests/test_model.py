@@ -116,3 +116,16 @@ def test_random_split_method_is_complete(spark):
     assert split.drop("split").exceptAll(rows).count() == 0
     with pytest.raises(ValueError):
         M.split_train_test(rows, method="other")
+
+
+def test_incomplete_rows_error_option(spark, scratch):
+    # Made-up hourly rows, one with a missing high temperature.
+    rows = [(dt.date(2024, 1, 5), 1, 3, 5.0, -2.0, 0.0, 0.0, 0.0),
+            (dt.date(2024, 1, 6), 2, 1, None, -8.0, 2.5, 10.0, 20.0),
+            (dt.date(2024, 1, 7), 3, 2, 0.0, -6.0, float("nan"), 0.0, 20.0)]
+    hourly = spark.createDataFrame(rows, "day date, hour int, crime_count bigint, tmax double, "
+                                         "tmin double, prcp double, snow double, snwd double")
+    featured = profiles.add_calendar_features(hourly)
+    assert M.complete_rows(featured).count() == 1
+    with pytest.raises(M.IncompleteRowsError):
+        M.complete_rows(featured, on_missing="error")
