@@ -249,10 +249,12 @@ def residuals_by_hour(scored: DataFrame) -> DataFrame:
 
 def cross_validate(rows: DataFrame, trees=TUNE_TREES, depths=TUNE_DEPTHS,
                    folds: int = TUNE_FOLDS, seed: int = SPLIT_SEED,
-                   parallelism: int = 3) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """Mean k-fold RMSE of each (trees, depth) setting, ranked (1 = best).
 
     Every setting is fitted on the same folds; ties share the smaller rank.
+    By default all settings of a fold are fitted concurrently, which keeps
+    the cluster busy while each fit waits on its driver-side steps.
     """
     pipeline = forest_pipeline()
     forest = pipeline.getStages()[1]
@@ -260,7 +262,7 @@ def cross_validate(rows: DataFrame, trees=TUNE_TREES, depths=TUNE_DEPTHS,
             .addGrid(forest.maxDepth, list(depths)).build())
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
+                        numFolds=folds, seed=seed, parallelism=parallelism or len(grid))
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     data = rows.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
     try:
