@@ -101,13 +101,15 @@ class IncrementalIngest:
 
     def run(self, cutoff: dt.datetime) -> int:
         token = _mark_text(cutoff)
-        if self.store.committed_token(self.TABLE, token):
+        commits = self.store.commits(self.TABLE)
+        if any(t == token for _, t in commits):
             return 0
-        mark = self.high_water_mark()
+        mark = commits[-1][1] if commits else None
         rows = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
             rows = rows.where(F.col("landed_at") > ntz_literal(mark))
-        self.store.write_version(ingest.normalize_incidents(rows), self.TABLE, token=token)
+        self.store.write_version(ingest.normalize_incidents(rows), self.TABLE, token=token,
+                                 commits=commits)
         return 1
 
     def table(self) -> DataFrame:
@@ -187,15 +189,28 @@ class HourlyRefresh:
         # The new rows' counts (at most days x 24 rows) are used three times;
         # writing them to the checkpoint folder scans the new rows once.
         delta = rollup.incidents_by_day_hour(ingest.normalize_incidents(new)).checkpoint(eager=True)
-        if not self.store.committed_token(self.COUNTS, token):
-            self.store.write_version(rollup.add_counts(self.counts(), delta), self.COUNTS, token=token)
+        count_commits = self.store.commits(self.COUNTS)
+        done = [v for v, t in count_commits if t == token]
+        if done:
+            counts_version = done[0]
+        else:
+            previous_counts = (self.store.read_snapshot(self.COUNTS, count_commits[-1][0])
+                               if count_commits else
+                               self.store.spark.createDataFrame([], self._counts_schema()))
+            counts_version = self.store.write_version(
+                rollup.add_counts(previous_counts, delta), self.COUNTS, token=token,
+                commits=count_commits)
         touched = delta.select(F.col("day").alias("t_day")).distinct()
-        counts = self.store.read_snapshot(self.COUNTS)
-        affected = join_small(counts, touched, counts["day"].eqNullSafe(F.col("t_day")), "left_semi")
+        counts = self.store.read_snapshot(self.COUNTS, counts_version)
+        affected = join_small(counts, touched, counts["day"].eqNullSafe(F.col("t_day")), "left_semi",
+                              bound=delta)
         recomputed = rollup.hourly_from_counts(affected, self.weather)
-        previous = self.table()
-        kept = join_small(previous, touched, previous["day"].eqNullSafe(F.col("t_day")), "left_anti")
-        self.store.write_version(kept.unionByName(recomputed), self.TABLE, token=token)
+        previous = (self.store.read_snapshot(self.TABLE, commits[-1][0]) if commits else
+                    self.store.spark.createDataFrame([], self._hourly_schema()))
+        kept = join_small(previous, touched, previous["day"].eqNullSafe(F.col("t_day")), "left_anti",
+                          bound=delta)
+        self.store.write_version(kept.unionByName(recomputed), self.TABLE, token=token,
+                                 commits=commits)
         return 1
 
 

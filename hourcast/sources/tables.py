@@ -99,11 +99,10 @@ class TableStore:
     def commits(self, name: str) -> list[tuple[int, str | None]]:
         """Committed (version, token) pairs of a versioned table, oldest first."""
         try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name))
-                    .orderBy("version").collect())
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name)).collect()
         except AnalysisException:
             return []
-        return [(r.version, r.token) for r in rows]
+        return sorted((r.version, r.token) for r in rows)
 
     def latest_version(self, name: str) -> int | None:
         versions = [v for v, _ in self.commits(name)]
@@ -112,14 +111,17 @@ class TableStore:
     def committed_token(self, name: str, token: str) -> bool:
         return any(t == token for _, t in self.commits(name))
 
-    def write_version(self, df: DataFrame, name: str, token: str | None = None) -> int:
+    def write_version(self, df: DataFrame, name: str, token: str | None = None,
+                      commits: list[tuple[int, str | None]] | None = None) -> int:
         """Write ``df`` as the next version of ``name`` and commit it.
 
         A version left uncommitted by a stopped run is overwritten. When
         ``token`` was already committed, nothing is written (idempotent
-        replay) and the committed version is returned.
+        replay) and the committed version is returned. ``commits`` may pass
+        the table's commit list when the caller has just read it.
         """
-        commits = self.commits(name)
+        if commits is None:
+            commits = self.commits(name)
         for v, t in commits:
             if token is not None and t == token:
                 return v

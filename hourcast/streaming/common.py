@@ -46,16 +46,18 @@ def upsert_snapshot(tables: TableStore, table: str, keys: list[str],
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         token = f"batch-{batch_id}"
-        if tables.committed_token(table, token):
+        commits = tables.commits(table)
+        if any(t == token for _, t in commits):
             return
-        if tables.latest_version(table) is None:
-            current = empty if empty is not None else batch.limit(0)
+        if commits:
+            current = tables.read_snapshot(table, commits[-1][0])
         else:
-            current = tables.read_snapshot(table)
+            current = empty if empty is not None else batch.limit(0)
         changed = batch.select(*keys).distinct()
         kept = _anti(current, changed, keys)
         rows = keep(batch) if keep is not None else batch
-        tables.write_version(kept.unionByName(rows.select(*kept.columns)), table, token=token)
+        tables.write_version(kept.unionByName(rows.select(*kept.columns)), table, token=token,
+                             commits=commits)
 
     return write
 

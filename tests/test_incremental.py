@@ -16,8 +16,8 @@ class Crash(RuntimeError):
 class CrashingStore(TableStore):
     """Writes a version's data, then stops before committing it."""
 
-    def write_version(self, df, name, token=None):
-        commits = self.commits(name)
+    def write_version(self, df, name, token=None, commits=None):
+        commits = self.commits(name) if commits is None else commits
         version = (max(v for v, _ in commits) + 1) if commits else 1
         df.write.mode("overwrite").parquet(self._version_path(name, version))
         raise Crash("stopped before commit")
@@ -26,10 +26,10 @@ class CrashingStore(TableStore):
 class CrashingOnStore(TableStore):
     """Commits other tables normally but stops before committing ``hourly``."""
 
-    def write_version(self, df, name, token=None):
+    def write_version(self, df, name, token=None, commits=None):
         if name != "hourly":
-            return super().write_version(df, name, token)
-        commits = self.commits(name)
+            return super().write_version(df, name, token, commits)
+        commits = self.commits(name) if commits is None else commits
         version = (max(v for v, _ in commits) + 1) if commits else 1
         df.write.mode("overwrite").parquet(self._version_path(name, version))
         raise Crash("stopped between the counts and the hourly commit")
