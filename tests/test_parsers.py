@@ -125,9 +125,9 @@ def test_clean_text(spark):
         "THEFT", "THEFT", "THEFT", None]
 
 
-@pytest.mark.parametrize("zone", ["America/Chicago", "Europe/London", "UTC"])
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/London", "UTC"])
 def test_event_time_ignores_session_time_zone(spark, zone):
-    # 02:30 on 10 March 2024 does not exist in Chicago (clocks jump to 03:00);
+    # 02:30 on 10 March 2024 does not exist in New York (clocks jump to 03:00);
     # as a zoneless wall-clock time it must stay 02:30.
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
