@@ -283,6 +283,7 @@ class ModelRun:
     """One fit of the forest and everything measured around it."""
 
     model: PipelineModel
+    featured: DataFrame
     total_rows: int
     model_rows: int
     train_rows: int
@@ -296,7 +297,13 @@ class ModelRun:
 
 def train(featured: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
           split_seed: int = SPLIT_SEED, forest_seed: int = FOREST_SEED) -> ModelRun:
-    """Split, fit once and evaluate; the complete rows are persisted meanwhile."""
+    """Split, fit once and evaluate.
+
+    The hourly rows are written once to the checkpoint folder (they are
+    bounded by the calendar) and kept in the result, so counting, training
+    and later scoring read them instead of recomputing the rollup.
+    """
+    featured = featured.checkpoint(eager=True)
     total = featured.count()
     # The hourly table is bounded by the calendar (hours x weather tuples),
     # not by incident volume; spreading it over every core keeps the many
@@ -319,7 +326,7 @@ def train(featured: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_
         ev = holdout_rmse(model, test_df, stats.mean).first()
     finally:
         rows.unpersist()
-    return ModelRun(model=model, total_rows=total, model_rows=stats.n, train_rows=stats.train,
+    return ModelRun(model=model, featured=featured, total_rows=total, model_rows=stats.n, train_rows=stats.train,
                     test_rows=stats.n - stats.train, train_mean=stats.mean,
                     train_min=None if stats.lo is None else float(stats.lo),
                     train_max=None if stats.hi is None else float(stats.hi),

@@ -65,7 +65,7 @@ def train_model_stage(spark: SparkSession, data_dir: str,
     tables = tables if tables is not None else TableStore.fresh(spark, "train_count_model_job")
     run = fitted(spark, data_dir)
     M.forest_stage(run.model)
-    scored = tables.overwrite(M.score_history(run.model, inputs.model_rows(spark, data_dir)),
+    scored = tables.overwrite(M.score_history(run.model, M.complete_rows(run.featured)),
                               "hourly_scored")
     importances = tables.overwrite(M.feature_importances(spark, run.model), "feature_importances")
     grid = tables.overwrite(M.score_grid(run.model, scenarios.build_scenario_grid(spark)),
@@ -110,8 +110,9 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete hourly row with the forest's prediction."""
     run = fitted(spark, data_dir)
-    return M.score_history(run.model, inputs.model_rows(spark, data_dir))
+    return M.score_history(run.model, M.complete_rows(run.featured))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
