@@ -7,8 +7,10 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from hourcast.functions.text import clean_text
 from hourcast.operators import sketches
 from hourcast.plans import analytics, inputs
 
@@ -45,11 +47,13 @@ def test_heavy_blocks_bounds_with_many_partitions(spark):
         assert abs(est - exact[block]) <= 0.001 * n + n / 301
 
 
-def test_heavy_blocks_on_landed_table(spark, small_dir):
-    got = {r.block: r for r in analytics.approx_heavy_blocks(spark, small_dir).collect()}
-    inc = inputs.incidents(spark, small_dir).where(F.col("block").isNotNull())
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_heavy_blocks_on_landed_table(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    got = {r.block: r for r in analytics.approx_heavy_blocks(spark, folder).collect()}
+    inc = inputs.incidents(spark, folder).where(F.col("block").isNotNull())
     n = inc.count()
-    exact = {r.block: r.n for r in inc.groupBy(F.upper(F.trim("block")).alias("block"))
+    exact = {r.block: r.n for r in inc.groupBy(clean_text("block").alias("block"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     for block, count in exact.items():
         if count >= 0.01 * n:
@@ -60,8 +64,9 @@ def test_heavy_blocks_on_landed_table(spark, small_dir):
         assert row.share == row.incidents / n
 
 
-def test_quantiles_within_rank_bounds(spark, small_dir):
-    hourly = inputs.hourly(spark, small_dir).where(F.col("hour").isNotNull())
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_quantiles_within_rank_bounds(spark, data_root, dataset):
+    hourly = inputs.hourly(spark, f"{data_root}/{dataset}").where(F.col("hour").isNotNull())
     got = {r.hour: r for r in sketches.approx_hourly_count_quantiles(hourly).collect()}
     values = collections.defaultdict(list)
     for r in hourly.select("hour", "crime_count").collect():
@@ -76,12 +81,14 @@ def test_quantiles_within_rank_bounds(spark, small_dir):
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
 
 
-def test_distinct_blocks_within_error(spark, small_dir):
-    got = {(r.year, r.month): r for r in analytics.approx_distinct_blocks_by_month(spark, small_dir).collect()}
-    inc = inputs.incidents(spark, small_dir).where(F.col("crime_ts").isNotNull() & F.col("block").isNotNull())
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_distinct_blocks_within_error(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    got = {(r.year, r.month): r for r in analytics.approx_distinct_blocks_by_month(spark, folder).collect()}
+    inc = inputs.incidents(spark, folder).where(F.col("crime_ts").isNotNull() & F.col("block").isNotNull())
     exact = {(r.year, r.month): r for r in inc.groupBy(F.year("crime_ts").alias("year"),
                                                       F.month("crime_ts").alias("month"))
-             .agg(F.countDistinct(F.upper(F.trim("block"))).alias("d"),
+             .agg(F.countDistinct(clean_text("block")).alias("d"),
                   F.count(F.lit(1)).alias("n")).collect()}
     assert set(got) == set(exact)
     for k, e in exact.items():
