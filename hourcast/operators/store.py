@@ -137,6 +137,12 @@ def answer_feature_importance(state: DataFrame, row_key: str = "model_v1",
             .orderBy("rank"))
 
 
+def predictor_cells(state: DataFrame) -> DataFrame:
+    """The live ``predictor`` / ``pred:y_hat`` cells, in the state layout."""
+    return state.where((F.col("store_table") == "predictor") & (F.col("family") == "pred")
+                       & (F.col("qualifier") == "y_hat"))
+
+
 def predictor_values(state: DataFrame) -> DataFrame:
     """Live published predictions: (row_key, y_hat)."""
     return (state.where((F.col("store_table") == "predictor") & (F.col("family") == "pred")

@@ -166,7 +166,9 @@ class PredictionRequestStream(_Job):
     def writer(self):
         reqs = self.source("predict_requests")
         typed = R.type_requests(reqs.dropDuplicates(["request_id"]))
-        looked = store.asof_lookup(typed, y_hat_intervals(self.cell_log), "requested_at", "request_id")
+        # The static side is computed once per start, not in every micro-batch.
+        intervals = y_hat_intervals(self.cell_log).checkpoint(eager=True)
+        looked = store.asof_lookup(typed, intervals, "requested_at", "request_id")
         found = F.col("op") == "put"
         answers = looked.select(
             "request_id", "requested_at", "row_key",
@@ -204,7 +206,10 @@ class RequestStatusStream(_Job):
 
     def writer(self):
         reqs = self.source("predict_requests")
-        answered = R.answer_requests(R.type_requests(reqs.dropDuplicates(["request_id"])), self.state)
+        # The published predictions are computed once per start, not in every
+        # micro-batch.
+        live = store.predictor_cells(self.state).checkpoint(eager=True)
+        answered = R.answer_requests(R.type_requests(reqs.dropDuplicates(["request_id"])), live)
         counts = (answered
                   .groupBy(F.window("requested_at", "1 hour"), "status")
                   .agg(F.count(F.lit(1)).alias("requests"))
