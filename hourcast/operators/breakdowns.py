@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from hourcast.functions.scenario import tmax_bin
 from hourcast.functions.text import clean_text
 
 # Size of a geographic cell: 1/100 of a degree.
@@ -77,3 +78,30 @@ def community_area_monthly_counts(records: DataFrame) -> DataFrame:
             .groupBy("community_area", F.year("crime_ts").alias("year"),
                      F.month("crime_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("incidents")))
+
+
+def type_weather_daily_rate(incidents: DataFrame, daily: DataFrame) -> DataFrame:
+    """Mean daily incidents of each offence type under each weather condition.
+
+    ``daily`` is the daily series with weather (one row per day with
+    incidents; measures set when the day has one weather tuple). A day's
+    condition is its temperature band (the grid's tmax bins) and whether it
+    was wet (prcp > 0); days without both measures are left out. For each
+    cleaned type and condition: days = days with that condition (whether or
+    not the type occurred), incidents = the type's incidents on them,
+    mean_daily = incidents / days.
+    """
+    conditions = (daily.where(F.col("tmax").isNotNull() & F.col("prcp").isNotNull())
+                  .select("day", tmax_bin(F.col("tmax")).alias("band"),
+                          (F.col("prcp") > 0).alias("wet")))
+    days = conditions.groupBy("band", "wet").agg(F.count(F.lit(1)).alias("days"))
+    per_type_day = (_timed(incidents)
+                    .groupBy(F.to_date("crime_ts").alias("day"),
+                             clean_text("primary_type").alias("primary_type"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    typed = (per_type_day.join(conditions, "day")
+             .groupBy("primary_type", "band", "wet")
+             .agg(F.sum("n").alias("incidents")))
+    return (typed.join(days, ["band", "wet"])
+            .select("primary_type", "band", "wet", "days", "incidents",
+                    (F.col("incidents") / F.col("days")).alias("mean_daily")))

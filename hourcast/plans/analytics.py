@@ -74,6 +74,12 @@ def temperature_band_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame
             .withColumn("mean_daily", F.col("incidents") / F.col("days")))
 
 
+def type_weather_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily incidents per offence type, temperature band and wet/dry day."""
+    return breakdowns.type_weather_daily_rate(inputs.incidents(spark, data_dir),
+                                              _daily_measured(spark, data_dir))
+
+
 def wet_vs_dry_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily incidents on dry, rainy and snowy days."""
     daily = _daily_measured(spark, data_dir).where(

@@ -250,6 +250,19 @@ SELECT prcp > 0 AS wet, snow > 0 AS snowy, count(*) AS days,
        CAST(sum(incidents) AS BIGINT) AS incidents, sum(incidents) / count(*) AS mean_daily
 FROM daily WHERE prcp IS NOT NULL AND snow IS NOT NULL GROUP BY 1, 2"""
 
+TYPE_WEATHER_DAILY_RATE_SQL = _with(*_BASE, DAILY_CTE) + f""",
+conditions AS (
+  SELECT day, {_TMAX_BAND.format(x='tmax')} AS band, prcp > 0 AS wet
+  FROM daily WHERE tmax IS NOT NULL AND prcp IS NOT NULL),
+days AS (SELECT band, wet, count(*) AS days FROM conditions GROUP BY 1, 2)
+SELECT {_CLEAN.format(c='i.primary_type')} AS primary_type, c.band, c.wet, d.days,
+       count(*) AS incidents, count(*) / d.days AS mean_daily
+FROM incidents i
+JOIN conditions c ON CAST(i.crime_ts AS DATE) = c.day
+JOIN days d ON d.band = c.band AND d.wet = c.wet
+WHERE i.crime_ts IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
 MONTHLY_INCIDENT_TREND_SQL = _with(INCIDENTS_CTE) + """,
 m AS (SELECT CAST(year(crime_ts) AS INTEGER) AS year, CAST(month(crime_ts) AS INTEGER) AS month,
              count(*) AS incidents

@@ -40,6 +40,7 @@ PAIRS = {
     "daily_incidents_with_weather": (A.daily_incidents_with_weather, Q.DAILY_INCIDENTS_WITH_WEATHER_SQL),
     "temperature_band_daily_rate": (A.temperature_band_daily_rate, Q.TEMPERATURE_BAND_DAILY_RATE_SQL),
     "wet_vs_dry_daily_rate": (A.wet_vs_dry_daily_rate, Q.WET_VS_DRY_DAILY_RATE_SQL),
+    "type_weather_daily_rate": (A.type_weather_daily_rate, Q.TYPE_WEATHER_DAILY_RATE_SQL),
     "monthly_incident_trend": (A.monthly_incident_trend, Q.MONTHLY_INCIDENT_TREND_SQL),
     "rolling_28day_incidents": (A.rolling_28day_incidents, Q.ROLLING_28DAY_INCIDENTS_SQL),
     "late_incident_report": (A.late_incident_report, Q.LATE_INCIDENT_REPORT_SQL),
