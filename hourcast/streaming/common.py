@@ -53,16 +53,11 @@ def upsert_snapshot(tables: TableStore, table: str, keys: list[str],
             current = tables.read_snapshot(table, commits[-1][0])
         else:
             current = empty if empty is not None else batch.limit(0)
-        # The batch feeds both sides of the merge; keep it for this write.
-        batch.persist()
-        try:
-            changed = batch.select(*keys).distinct()
-            kept = _anti(current, changed, keys)
-            rows = keep(batch) if keep is not None else batch
-            tables.write_version(kept.unionByName(rows.select(*kept.columns)), table,
-                                 token=token, commits=commits)
-        finally:
-            batch.unpersist()
+        changed = batch.select(*keys).distinct()
+        kept = _anti(current, changed, keys)
+        rows = keep(batch) if keep is not None else batch
+        tables.write_version(kept.unionByName(rows.select(*kept.columns)), table, token=token,
+                             commits=commits)
 
     return write
 
