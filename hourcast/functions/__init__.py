@@ -1,0 +1 @@
+"""Column expressions: parsers, text cleaning, calendar features and scenario keys."""

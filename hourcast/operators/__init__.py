@@ -1,0 +1 @@
+"""DataFrame operators: ingest, rollup, reports, sketches, model, store and requests."""

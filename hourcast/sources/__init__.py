@@ -1,0 +1 @@
+"""Scans of the landed tables and Parquet tables with committed versions."""
