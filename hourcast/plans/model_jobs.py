@@ -182,9 +182,17 @@ def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells:
             store_table: str | None, version_ts: dt.datetime, token: str) -> DataFrame:
     """Upsert ``cells`` into the store snapshot as a new committed version.
 
-    The cells go to ``store_table``, or to their own ``store_table`` column
-    when it is None. All get one new write number, above every existing one.
+    The store is the latest committed ``store`` snapshot of ``tables``, or
+    ``existing`` when there is none yet. The cells go to ``store_table``, or
+    to their own ``store_table`` column when it is None. All get one new
+    write number, above every existing one. ``token`` names this publish:
+    repeating a publish with the same token changes nothing.
     """
+    commits = tables.commits("store")
+    if any(t == token for _, t in commits):
+        return tables.read_snapshot("store")
+    if commits:
+        existing = tables.read_snapshot("store", commits[-1][0])
     top_seq = existing.agg(F.max("seq")).first()[0] or 0
     table = F.col("store_table") if store_table is None else F.lit(store_table)
     updates = cells.select(
@@ -192,7 +200,8 @@ def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells:
         F.lit("put").alias("op"), "value",
         ntz_literal(version_ts).alias("version_ts"),
         F.lit(top_seq + 1).cast("bigint").alias("seq"))
-    tables.write_version(store.upsert_cells(existing, updates), "store", token=token)
+    tables.write_version(store.upsert_cells(existing, updates), "store", token=token,
+                         commits=commits)
     return tables.read_snapshot("store")
 
 
@@ -205,8 +214,9 @@ def publish_hourly_profile(spark: SparkSession, data_dir: str,
     """Publish the per-hour means into the store's ``profile`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_hourly_profile")
     cells = profile_cells(inputs.hourly(spark, data_dir))
+    when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "profile",
-            _publish_now(), token="profile")
+            when, token=f"profile-{when.isoformat()}")
     return cells
 
 
@@ -215,8 +225,9 @@ def publish_feature_importances(spark: SparkSession, data_dir: str,
     """Publish the forest's importances into the store's ``importance`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_feature_importances")
     cells = importance_cells(feature_importances(spark, data_dir))
+    when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "importance",
-            _publish_now(), token="importance")
+            when, token=f"importance-{when.isoformat()}")
     return cells
 
 
@@ -225,6 +236,7 @@ def publish_scenario_predictions(spark: SparkSession, data_dir: str,
     """Publish every scored scenario into the store's ``predictor`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_scenario_predictions")
     cells = prediction_cells(score_scenario_grid(spark, data_dir))
+    when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "predictor",
-            _publish_now(), token="predictor")
+            when, token=f"predictor-{when.isoformat()}")
     return cells

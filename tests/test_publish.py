@@ -76,3 +76,20 @@ def test_equal_request_features_score_equally(spark, small_dir):
     spread = (joined.groupBy("dow_n", "hour_n", "tmax_n", "prcp_n", "snow_n", "snwd_n")
               .agg(F.countDistinct("prediction").alias("n")))
     assert spread.where("n > 1").count() == 0
+
+
+def test_republishing_builds_on_the_store(spark, tiny_dir, scratch):
+    import datetime as dt
+    from hourcast.plans.model_jobs import publish, profile_cells
+    tables = TableStore(spark, scratch)
+    base = inputs.store_state(spark, tiny_dir)
+    cells = profile_cells(inputs.hourly(spark, tiny_dir))
+    t1 = dt.datetime(2030, 1, 1)
+    first = publish(spark, tables, base, cells, "profile", t1, token="p1")
+    again = publish(spark, tables, base, cells, "profile", t1, token="p1")
+    assert _same(first, again)
+    doubled = cells.withColumn("value", F.col("value") * 2)
+    second = publish(spark, tables, base, doubled, "profile", t1 + dt.timedelta(days=1), token="p2")
+    got = second.where("store_table = 'profile' AND row_key = 'ALL' AND family = 'count'")
+    assert doubled.exceptAll(got.select("row_key", "family", "qualifier", "value")).count() == 0
+    assert second.count() == first.count()
