@@ -17,7 +17,7 @@ from hourcast.operators import ingest, rollup
 from hourcast.operators.joins import join_small
 from hourcast.plans import inputs
 from hourcast.sources import landed
-from hourcast.sources.tables import TableStore
+from hourcast.sources.tables import COMPACTED_THROUGH, TableStore
 from hourcast.functions.timeparse import ntz_literal
 
 
@@ -96,15 +96,16 @@ class IncrementalIngest:
         self.source = source
 
     def high_water_mark(self) -> str | None:
-        commits = self.store.commits(self.TABLE)
-        return commits[-1][1] if commits else None
+        tokens = self.store.data_tokens(self.TABLE)
+        return tokens[-1] if tokens else None
 
     def run(self, cutoff: dt.datetime) -> int:
         token = _mark_text(cutoff)
         commits = self.store.commits(self.TABLE)
         if any(t == token for _, t in commits):
             return 0
-        mark = commits[-1][1] if commits else None
+        marks = [t for _, t in commits if not (t and t.startswith(COMPACTED_THROUGH))]
+        mark = marks[-1] if marks else None
         rows = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
             rows = rows.where(F.col("landed_at") > ntz_literal(mark))
@@ -116,6 +117,10 @@ class IncrementalIngest:
         empty = ingest.normalize_incidents(self.source).schema
         return self.store.read_appended(self.TABLE, schema=empty)
 
+    def compact(self) -> int | None:
+        """Fold the runs appended so far into one version of the table."""
+        return self.store.compact(self.TABLE)
+
 
 def landing_cutoffs(source: DataFrame, runs: int) -> list[dt.datetime]:
     """``runs`` cutoffs over the landing times, the last one the latest landing."""

@@ -21,6 +21,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Token prefix of a compaction commit: the version holds every row appended
+# through the version named after the prefix.
+COMPACTED_THROUGH = "compacted-through:"
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("token", T.StringType()),
@@ -143,8 +147,14 @@ class TableStore:
         return self.spark.read.parquet(self._version_path(name, version))
 
     def read_appended(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Every committed version of an append table, as one table."""
-        versions = [v for v, _ in self.commits(name)]
+        """Every committed row of an append table, as one table.
+
+        Reading starts at the latest compaction, which holds every earlier
+        row, and adds the versions appended after it.
+        """
+        commits = self.commits(name)
+        start = max((v for v, t in commits if t and t.startswith(COMPACTED_THROUGH)), default=0)
+        versions = [v for v, _ in commits if v >= start]
         if not versions:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version")
@@ -152,3 +162,24 @@ class TableStore:
         paths = [self._version_path(name, v) for v in versions]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
+
+    def data_tokens(self, name: str) -> list[str | None]:
+        """Tokens of the data commits of a table, oldest first (compactions left out)."""
+        return [t for _, t in self.commits(name)
+                if not (t and t.startswith(COMPACTED_THROUGH))]
+
+    def compact(self, name: str) -> int | None:
+        """Fold every committed version of an append table into one new version.
+
+        Readers of :meth:`read_appended` then open one folder plus later
+        appends. Older folders are left in place, so a reader that listed the
+        commits before the compaction still finds its files.
+        """
+        commits = self.commits(name)
+        if not commits:
+            return None
+        last_version, last_token = commits[-1]
+        if last_token and last_token.startswith(COMPACTED_THROUGH):
+            return last_version
+        return self.write_version(self.read_appended(name), name,
+                                  token=f"{COMPACTED_THROUGH}{last_version}", commits=commits)

@@ -87,3 +87,21 @@ def test_quarantine_accounts_for_every_row(spark, data_root, scratch):
     assert result.accepted_rows + result.quarantined_rows == total
     assert set(r.reason for r in result.quarantined.select("reason").distinct().collect()) <= {
         "unparseable_time", "bad_district", "zero_location"}
+
+
+def test_compaction_keeps_rows_and_the_mark(spark, tiny_dir, scratch):
+    source = landed.incident_reports(spark, tiny_dir)
+    cuts = ingest_jobs.landing_cutoffs(source, 4)
+    store = TableStore(spark, scratch)
+    job = ingest_jobs.IncrementalIngest(store, source)
+    for c in cuts[:3]:
+        job.run(c)
+    mark = job.high_water_mark()
+    compacted = job.compact()
+    assert job.compact() == compacted
+    assert job.high_water_mark() == mark
+    assert job.run(cuts[2]) == 0
+    job.run(cuts[3])
+    assert _same(job.table(), inputs.incidents(spark, tiny_dir))
+    assert len(job.table().inputFiles()) <= len(
+        store.read_snapshot("incidents", compacted).inputFiles()) + 8
