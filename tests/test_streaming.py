@@ -7,7 +7,6 @@ import os
 import pyarrow.parquet as pq
 
 from hourcast.operators import requests as R
-from hourcast.operators import store
 from hourcast.plans import inputs, serving
 from hourcast.sources.tables import TableStore
 from hourcast.streaming.jobs import (CellStateStream, HourlyCountStream, IncidentIngestStream,
