@@ -49,17 +49,17 @@ def complete_rows(featured: DataFrame, on_missing: str = "drop") -> DataFrame:
     """Rows whose nine features are all present and not NaN.
 
     ``on_missing='drop'`` sets the other rows aside; ``on_missing='error'``
-    raises instead when there is any. Only fractional columns can hold NaN,
-    so only they are checked for it; fewer conditions also means fewer
-    copies of the time parsing when Spark pushes the filter below the hourly
-    aggregation.
+    raises instead when there is any.
+
+    The check is one predicate over the feature array rather than nine
+    conditions joined by AND: Spark would split those and push the ones on
+    hour and weekday through the hourly aggregation into the incident scan,
+    evaluating the time parsing again for every incident. As one predicate
+    over both sides of the weather join it stays above the join and runs
+    once per hourly row.
     """
-    ok = F.lit(True)
-    for c in FEATURES:
-        col = F.col(c)
-        ok = ok & col.isNotNull()
-        if isinstance(featured.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            ok = ok & ~F.isnan(col)
+    values = F.array(*[F.col(c).cast("double") for c in FEATURES])
+    ok = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x))
     if on_missing == "error":
         if featured.where(~ok).limit(1).count():
             raise IncompleteRowsError("model input has rows with a missing or NaN feature")
