@@ -22,16 +22,15 @@ def simhashes(texts: Sequence[str | None], shingle_words: int = 3) -> np.ndarray
     is its words joined by spaces. A text with fewer words than a shingle is
     one shingle; one without words, or null, has the fingerprint zero.
     """
-    digest, join = xxhash.xxh64_digest, b" ".join
-    digests: list[bytes] = []
+    digest, join, join_digests = xxhash.xxh64_digest, b" ".join, b"".join
+    digests: list[bytes] = []  # those of each text as one string
     sizes = np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         shingles = zip(*(words[k:] for k in range(shingle_words)), strict=False) if len(words) > shingle_words else [words] * bool(words)
-        before = len(digests)
-        digests += [digest(join(shingle), SHINGLE_SEED) for shingle in shingles]
-        sizes[i] = len(digests) - before
-    return majority_bits(np.frombuffer(b"".join(digests), ">u8").astype(np.uint64), sizes)
+        digests.append(join_digests([digest(join(shingle), SHINGLE_SEED) for shingle in shingles]))
+        sizes[i] = len(digests[-1]) // 8
+    return majority_bits(np.frombuffer(join_digests(digests), ">u8").astype(np.uint64), sizes)
 
 
 def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.components import connected_components
 from hourcast.llm.fingerprints import near_codewords, nearest_codeword, simhashes
-from hourcast.llm.tables import written
+from hourcast.llm.tables import in_small_parts, written
 
 MAX_BITS = 3
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
@@ -40,7 +40,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     @F.pandas_udf("long")
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(simhashes(texts.tolist(), shingle_words).view(np.int64))
+            yield in_small_parts(texts, lambda some: simhashes(some, shingle_words).view(np.int64))
 
     return of_batches(text)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +32,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """A-Z as a-z; unlike `lower`, other letters stay."""
     return F.translate(text, UPPER, UPPER.lower())
+
+
+def in_small_parts(texts: pd.Series, compute: Callable[[list[str | None]], np.ndarray], size: int = 256) -> pd.Series:
+    """`compute` over a batch of texts, a few at a time, as what it needs for a whole batch may be large."""
+    return pd.Series(np.concatenate([compute(texts.iloc[i:i + size].tolist()) for i in range(0, max(1, len(texts)), size)]))
