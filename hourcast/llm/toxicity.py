@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm.tables import in_small_parts
+
 WORD = re.compile(r"\w+")
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
@@ -179,6 +181,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(model.scores(texts.tolist()))
+            yield in_small_parts(texts, model.scores)
 
     return score(text)
