@@ -19,7 +19,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.suffix_runs import ANCHOR, KEY_BYTES, front_code, front_decode, merge_runs, sampled_suffixes
@@ -31,7 +32,10 @@ ANCHORS = "row long, first long, last long, core long, cover long"
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(row, first, last): stretches of window starts in `texts(row, data)` whose windows occur at another place too."""
+    """(row, first, last): stretches of window starts whose windows occur at another place too.
+
+    `texts(row, data)` holds UTF-8 texts compressed by `_packed`.
+    """
     parts = max(1, texts.rdd.getNumPartitions())
     runs = texts.mapInArrow(lambda batches: _runs(batches, length, parts), "part int, shared binary, tails binary, anchors binary")
     shared = written(runs.groupBy("part").applyInArrow(_shared_anchors, ANCHORS), "suffixes")
@@ -42,10 +46,12 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     open_cores = covers.where("copies = 1").select("core").distinct()
     unsettled = covers.join(open_cores, "core", "left_semi").select("one.*")
     by_row = unsettled.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
-    windows = written(texts.join(by_row, "row").select("row", "data", "stretches")
-                      .mapInArrow(lambda batches: _windows(batches, length), "row long, start long, hash long"), "suffixes")
-    twice = windows.groupBy("hash").count().where("count > 1").select("hash")
-    single = windows.join(twice, "hash", "left_semi").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    windows = (texts.join(by_row, "row").select("row", "data", "stretches")
+               .mapInArrow(lambda batches: _windows(batches, length), "row long, start long, hash long"))
+    alike = Window.partitionBy("hash").orderBy("row", "start")
+    single = (windows.withColumns({"before": F.lag("row").over(alike), "after": F.lead("row").over(alike)})
+              .where("before IS NOT NULL OR after IS NOT NULL")
+              .select("row", F.col("start").alias("first"), F.col("start").alias("last")))
     return whole.unionByName(single)
 
 
@@ -57,8 +63,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     end, end exclusive. Null texts count as empty; repeated rows are repeats of
     each other. What stays may begin or end inside a character.
     """
-    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                                   F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("data")), "suffixes")
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                                   F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+                       .mapInArrow(_packed, "row long, id long, data binary"), "suffixes")
     starts = (repeated_windows(numbered.select("row", "data"), length).groupBy("row")
               .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")))
     schema = "id long, n_bytes long, kept binary, removed array<struct<start:bigint,end:bigint>>"
@@ -66,12 +73,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .mapInArrow(lambda batches: _cut(batches, length), schema).withColumnRenamed("id", id_column))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they are shuffled twice."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        data = pa.array([pack(text.as_py().encode("utf-8")) for text in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), data], ["row", "id", "data"])
+
+
 def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     keys: list[bytes] = []
     found: list[np.ndarray] = []
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for row, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own, at = sampled_suffixes(row, data.as_py(), length)
+            own, at = sampled_suffixes(row, unpack(data.as_py()), length)
             keys += own
             found.append(at)
             if len(keys) >= RUN_ANCHORS:
@@ -123,9 +139,10 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    digest = xxhash.xxh3_64_intdigest
+    digest, unpack = xxhash.xxh3_64_intdigest, zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for row, data, stretches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for row, packed, stretches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            data = unpack(packed)
             starts = [i for s in stretches for i in range(s["first"], s["last"] + 1)]
             hashes = np.array([digest(data[i:i + length]) for i in starts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), row)), pa.array(starts, pa.int64()), pa.array(hashes)],
@@ -135,9 +152,11 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
                         ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for key, data, firsts, lasts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for key, packed, firsts, lasts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            data = unpack(packed)
             removed: list[dict] = []
             for first, last in sorted(zip(firsts or [], lasts or [], strict=True)):
                 if removed and first <= removed[-1]["end"]:
