@@ -28,7 +28,7 @@ from hourcast.llm.tables import written
 
 LENGTH = 400
 RUN_ANCHORS = 200_000
-ANCHORS = "row long, first long, last long, core long, cover long"
+ANCHORS = "row long, first int, last int, core long, cover long"
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:

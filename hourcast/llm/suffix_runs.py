@@ -14,10 +14,10 @@ import numpy as np
 import xxhash
 
 GRAM = 8
-KEY_BYTES = 32
+KEY_BYTES = 24
 #: An anchor: its row, the first and last start of the windows that picked it,
 #: a hash of what those windows have in common, and one of all they cover.
-ANCHOR = np.dtype([("row", "<i8"), ("first", "<i8"), ("last", "<i8"), ("core", "<i8"), ("cover", "<i8")])
+ANCHOR = np.dtype([("row", "<i8"), ("first", "<i4"), ("last", "<i4"), ("core", "<i8"), ("cover", "<i8")])
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
