@@ -34,12 +34,11 @@ KEY_SEPARATOR = "_"
 
 
 def snap_to_bins(x: Column, bins: Sequence[float]) -> Column:
-    """Nearest bin by absolute distance; a tie goes to the lower bin.
+    """Nearest bin; a tie goes to the lower bin.
 
-    Values beyond the ends take the end bins. ``bins`` must be ascending. For
-    ascending bins the distance falls and then rises, so the first bin that is
-    no farther than its successor is the nearest one; the chain of ``when``
-    stays linear in the number of bins and codegen-friendly.
+    Values beyond the ends take the end bins, however large they are. ``bins``
+    must be ascending: the first bin whose midpoint with the next one is not
+    exceeded is the nearest.
     """
     bins = [float(b) for b in bins]
     if list(bins) != sorted(bins):
@@ -48,7 +47,7 @@ def snap_to_bins(x: Column, bins: Sequence[float]) -> Column:
         return F.when(x.isNotNull(), F.lit(bins[0]))
     out = None
     for lower, upper in zip(bins, bins[1:]):
-        cond = F.abs(x - F.lit(lower)) <= F.abs(x - F.lit(upper))
+        cond = x <= F.lit((lower + upper) / 2)
         out = F.when(cond, F.lit(lower)) if out is None else out.when(cond, F.lit(lower))
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(out.otherwise(F.lit(bins[-1])))
 

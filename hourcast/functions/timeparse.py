@@ -71,7 +71,9 @@ def parse_iso_day(c: Column | str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Signed microseconds from ``start`` to ``end`` (zoneless timestamps)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    gap = end - start  # an interval between zoneless times takes no time zone into account
+    day, hour, minute, second = (F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("bigint")
 
 
 def ntz_literal(moment: dt.datetime | str) -> Column:

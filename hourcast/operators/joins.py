@@ -23,12 +23,11 @@ def join_small(big: DataFrame, small: DataFrame, on: Column | list[str] | str,
                bound: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when it is proven small.
 
-    ``bound`` may name a cheaper DataFrame with at least as many rows as
-    ``small`` (for example the input of an aggregation or filter that
-    produced it); its count is checked instead. Beyond the bound the join is
-    left to Spark's shuffle join, where adaptive execution splits skewed
-    partitions.
+    ``bound`` names a table that is cheap to count and has at least as many
+    rows as ``small``, such as the input it was aggregated from. Without one,
+    or beyond the limit, nothing is computed ahead: adaptive execution picks
+    the join from the sizes it has shuffled and splits skewed partitions.
     """
-    if fits_broadcast(small if bound is None else bound, max_rows):
+    if bound is not None and fits_broadcast(bound, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

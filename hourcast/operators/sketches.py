@@ -1,22 +1,15 @@
 """One-pass approximate summaries in bounded memory.
 
 Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary)
-and distinct counts its HyperLogLog++ ``approx_count_distinct``. Heavy
-hitters use Misra-Gries summaries: every partition keeps at most ``k``
-counters over its Arrow batches, the summaries are merged with an ordinary
-grouped sum, and each block's summed counter undercounts its true count by at
-most ``N / (k + 1)`` (the summaries are mergeable). Neither the data nor its
-distinct values ever meet in one task.
+and distinct counts its HyperLogLog++ ``approx_count_distinct``. Heavy hitters use
+its frequent-items sketch ``approx_top_k``. All three are merged from partial
+results, so neither the data nor its distinct values ever meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourcast.functions.text import clean_text
 
@@ -24,8 +17,8 @@ from hourcast.functions.text import clean_text
 QUANTILE_ACCURACY = 10_000
 # Relative standard error of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Counters per Misra-Gries summary; the undercount is at most N / (k + 1).
-HEAVY_COUNTERS = 2_000
+# Items that the frequent-items sketch tracks.
+HEAVY_TRACKED = 10_000
 
 
 def approx_hourly_count_quantiles(hourly: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -46,64 +39,16 @@ def approx_distinct_blocks_by_month(incidents: DataFrame, rsd: float = DISTINCT_
                  F.count(F.lit(1)).alias("incidents")))
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("counter", T.LongType()),
-    T.StructField("seen", T.LongType()),
-])
-
-
-def misra_gries_partitions(items: DataFrame, column: str, k: int) -> DataFrame:
-    """One Misra-Gries summary per partition, plus the partition's item count.
-
-    Each Arrow batch is counted with pandas and folded into the running
-    summary, which is cut back to ``k`` counters whenever it grows past them.
-    A final row with a NULL item carries the number of items seen. The
-    functions are nested so that executors receive them whole and need no
-    copy of this package.
-    """
-    def reduce_to_k(counters: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (k+1)-th largest counter from
-        # all of them and drop those that reach zero.
-        if len(counters) <= k:
-            return counters
-        cut = counters.nlargest(k + 1).iloc[-1]
-        counters = counters - cut
-        return counters[counters > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            counters = reduce_to_k(counters.add(values.value_counts(), fill_value=0).astype("int64"))
-        out = pd.DataFrame({"item": counters.index.astype(object), "counter": counters.values,
-                            "seen": 0})
-        tail = pd.DataFrame({"item": [None], "counter": [0], "seen": [seen]})
-        yield pd.concat([out, tail], ignore_index=True).astype({"counter": "int64", "seen": "int64"})
-
-    return items.select(F.col(column)).mapInPandas(summarize, SUMMARY_SCHEMA)
-
-
 def approx_heavy_blocks(incidents: DataFrame, min_share: float = 0.01,
-                        k: int = HEAVY_COUNTERS) -> DataFrame:
+                        tracked: int = HEAVY_TRACKED) -> DataFrame:
     """Blocks holding at least ``min_share`` of all rows with a block.
 
-    Estimated counts undercount by at most ``N / (k + 1)``; a block is kept
-    when its estimate reaches three quarters of the threshold, so every block
-    at the threshold is kept and none below half of it.
+    A block is kept when its estimate reaches three quarters of the threshold,
+    so every block at the threshold is kept and none below half of it.
     """
-    blocks = incidents.where(F.col("block").isNotNull()).select(clean_text("block").alias("block"))
-    parts = misra_gries_partitions(blocks, "block", k)
-    # The merged summary is small (at most k counters per partition); writing
-    # it to the checkpoint folder reads the data once for both uses below.
-    merged = (parts.groupBy("item")
-              .agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen"))
-              .checkpoint(eager=True))
-    total = merged.where(F.col("item").isNull()).select("seen").first()
-    n = int(total.seen) if total is not None and total.seen is not None else 0
-    keep_at = 0.75 * min_share * n
-    return (merged.where(F.col("item").isNotNull() & (F.col("counter") >= F.lit(keep_at)))
-            .select(F.col("item").alias("block"), F.col("counter").alias("incidents"),
-                    (F.col("counter") / F.lit(float(max(n, 1)))).alias("share")))
+    most = int(2 / min_share)
+    return (incidents.where(F.col("block").isNotNull()).select(clean_text("block").alias("block"))
+            .agg(F.call_function("approx_top_k", F.col("block"), F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("n"))
+            .select("n", F.inline("top").alias("block", "incidents"))
+            .where(F.col("incidents") >= 0.75 * min_share * F.col("n"))
+            .select("block", "incidents", (F.col("incidents") / F.col("n")).alias("share")))

@@ -86,7 +86,7 @@ class IncrementalIngest:
     and up to its own cutoff, normalizes them, writes them as an uncommitted
     batch and then commits the cutoff as the new mark. A stopped run leaves
     only an uncommitted batch, which readers ignore and the rerun replaces;
-    rerunning a committed cutoff does nothing.
+    a cutoff at or before the mark does nothing.
     """
 
     TABLE = "incidents"
@@ -97,15 +97,14 @@ class IncrementalIngest:
 
     def high_water_mark(self) -> str | None:
         tokens = self.store.data_tokens(self.TABLE)
-        return tokens[-1] if tokens else None
+        return max(tokens, default=None)
 
     def run(self, cutoff: dt.datetime) -> int:
         token = _mark_text(cutoff)
         commits = self.store.commits(self.TABLE)
-        if any(t == token for _, t in commits):
+        mark = max((t for _, t in commits if not t.startswith(COMPACTED_THROUGH)), default=None)
+        if mark is not None and token <= mark:
             return 0
-        marks = [t for _, t in commits if not (t and t.startswith(COMPACTED_THROUGH))]
-        mark = marks[-1] if marks else None
         rows = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
             rows = rows.where(F.col("landed_at") > ntz_literal(mark))
@@ -185,9 +184,9 @@ class HourlyRefresh:
     def refresh(self, cutoff: dt.datetime) -> int:
         token = _mark_text(cutoff)
         commits = self.store.commits(self.TABLE)
-        if any(t == token for _, t in commits):
+        mark = max((t for _, t in commits), default=None)
+        if mark is not None and token <= mark:
             return 0
-        mark = commits[-1][1] if commits else None
         new = self.source.where(F.col("landed_at") <= ntz_literal(cutoff))
         if mark is not None:
             new = new.where(F.col("landed_at") > ntz_literal(mark))

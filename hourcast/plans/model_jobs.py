@@ -1,15 +1,15 @@
 """The model stage: train once, evaluate, score and publish.
 
-:func:`train_model_stage` fits the forest once and writes the three model
-tables; the other functions reuse that fit. Within one Spark application the
-fitted forest of a data folder is kept in memory, so the reports that depend
-on it (importances, scored history, scored grid, residuals, publishing) do
-not refit it.
+:func:`train_model_stage` fits the forest once and writes the model and its
+three tables into a store, where later jobs find them by name. The other
+functions take such a finished run, or fit one of their own from the tables as
+they are now.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +24,11 @@ from hourcast.plans import inputs
 from hourcast.sources.tables import TableStore
 from hourcast.functions.timeparse import ntz_literal
 
-_FITS: dict[tuple[str, str, int, int], M.ModelRun] = {}
-
 
 def fitted(spark: SparkSession, data_dir: str, num_trees: int = M.NUM_TREES,
            max_depth: int = M.MAX_DEPTH) -> M.ModelRun:
-    """The forest fitted on ``data_dir`` in this application (fit on first use)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), num_trees, max_depth)
-    run = _FITS.get(key)
-    if run is None:
-        run = M.train(inputs.featured(spark, data_dir), num_trees, max_depth)
-        _FITS[key] = run
-    return run
+    """A forest fitted on the current tables of ``data_dir``."""
+    return M.train(inputs.featured(spark, data_dir), num_trees, max_depth)
 
 
 RUN_SCHEMA = T.StructType([
@@ -58,13 +51,14 @@ class ModelStageResult:
 
 def train_model_stage(spark: SparkSession, data_dir: str,
                       tables: TableStore | None = None) -> ModelStageResult:
-    """Fit once; write ``hourly_scored``, ``feature_importances`` and ``scored_grid``.
+    """Fit once; write ``model``, ``hourly_scored``, ``feature_importances`` and ``scored_grid``.
 
-    The three tables are replaced on every run.
+    All are replaced on every run.
     """
     tables = tables if tables is not None else TableStore.fresh(spark, "train_count_model_job")
     run = fitted(spark, data_dir)
     M.forest_stage(run.model)
+    run.model.write().overwrite().save(tables.path("model"))
     scored = tables.overwrite(M.score_history(run.model, M.complete_rows(run.featured)),
                               "hourly_scored")
     importances = tables.overwrite(M.feature_importances(spark, run.model), "feature_importances")
@@ -75,14 +69,14 @@ def train_model_stage(spark: SparkSession, data_dir: str,
     return ModelStageResult(run, summary, scored, importances, grid)
 
 
-def train_count_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: table sizes, split sizes and the held-out RMSE."""
-    return train_model_stage(spark, data_dir).summary
+def train_count_model_job(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """One row: table sizes, split sizes and the held-out RMSE. The model and its tables go to ``tables``."""
+    return train_model_stage(spark, data_dir, tables).summary
 
 
-def fit_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_count_model(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None) -> DataFrame:
     """The fitted forest, one row per tree: node count and depth."""
-    forest = M.forest_stage(fitted(spark, data_dir).model)
+    forest = M.forest_stage((run or fitted(spark, data_dir)).model)
     schema = T.StructType([T.StructField("tree", T.IntegerType()),
                            T.StructField("num_nodes", T.IntegerType()),
                            T.StructField("depth", T.IntegerType()),
@@ -92,45 +86,56 @@ def fit_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model rows with their part, 'train' or 'test'."""
-    featured = inputs.featured(spark, data_dir)
+def split_train_test(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Model rows with their part, 'train' or 'test'; replaces table ``split_counts``, the size of each part."""
+    tables = tables or TableStore.fresh(spark, "split_train_test")
+    featured = inputs.featured(spark, data_dir).checkpoint(eager=True)
     rows = M.split_train_test(M.complete_rows(featured))
+    parts = rows.agg(F.count(F.lit(1)).alias("model_rows"), F.count_if(F.col("split") == "train").alias("train_rows"),
+                     F.count_if(F.col("split") == "test").alias("test_rows"))
+    tables.overwrite(parts.withColumn("total_rows", F.lit(featured.count())), "split_counts")
     return rows.select("day", M.feature_array(rows).alias("features"),
                        F.col(M.LABEL).cast("double").alias("label"), "split")
 
 
-def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rmse(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None) -> DataFrame:
     """One row: test rows, forest RMSE and training-mean RMSE."""
-    run = fitted(spark, data_dir)
+    run = run or fitted(spark, data_dir)
     schema = T.StructType([T.StructField("test_rows", T.LongType()),
                            T.StructField("rmse", T.DoubleType()),
                            T.StructField("baseline_rmse", T.DoubleType())])
     return spark.createDataFrame([(run.test_rows, run.rmse, run.baseline_rmse)], schema)
 
 
-def score_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete hourly row with the forest's prediction."""
-    run = fitted(spark, data_dir)
-    return M.score_history(run.model, M.complete_rows(run.featured))
+def score_hourly_history(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None,
+                         tables: TableStore | None = None) -> DataFrame:
+    """Every complete hourly row with the forest's prediction; replaces table ``hourly_scored``."""
+    run, tables = run or fitted(spark, data_dir), tables or TableStore.fresh(spark, "score_hourly_history")
+    return tables.overwrite(M.score_history(run.model, M.complete_rows(run.featured)), "hourly_scored")
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.feature_importances(spark, fitted(spark, data_dir).model)
+def feature_importances(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None,
+                        tables: TableStore | None = None) -> DataFrame:
+    """The share of each feature in the forest; replaces table ``feature_importances``."""
+    run, tables = run or fitted(spark, data_dir), tables or TableStore.fresh(spark, "feature_importances")
+    return tables.overwrite(M.feature_importances(spark, run.model), "feature_importances")
 
 
-def score_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.score_grid(fitted(spark, data_dir).model, scenarios.build_scenario_grid(spark))
+def score_scenario_grid(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None,
+                        tables: TableStore | None = None) -> DataFrame:
+    """The forest's prediction for every what-if scenario; replaces table ``scored_grid``."""
+    run, tables = run or fitted(spark, data_dir), tables or TableStore.fresh(spark, "score_scenario_grid")
+    return tables.overwrite(M.score_grid(run.model, scenarios.build_scenario_grid(spark)), "scored_grid")
 
 
-def residuals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.residuals_by_hour(score_hourly_history(spark, data_dir))
+def residuals_by_hour(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None) -> DataFrame:
+    return M.residuals_by_hour(score_hourly_history(spark, data_dir, run))
 
 
-def score_requests_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_with_model(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None) -> DataFrame:
     """Forest predictions at each valid request's own values (no snapping)."""
     typed = R.type_requests(R.distinct_requests(inputs.requests(spark, data_dir)))
-    return M.score_requests(fitted(spark, data_dir).model, typed)
+    return M.score_requests((run or fitted(spark, data_dir)).model, typed)
 
 
 def cross_validate_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,10 +218,10 @@ def publish_hourly_profile(spark: SparkSession, data_dir: str,
                            tables: TableStore | None = None) -> DataFrame:
     """Publish the per-hour means into the store's ``profile`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_hourly_profile")
-    cells = profile_cells(inputs.hourly(spark, data_dir))
+    cells = profile_cells(inputs.hourly(spark, data_dir)).checkpoint(eager=True)
     when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "profile",
-            when, token=f"profile-{when.isoformat()}")
+            when, token=f"profile-{uuid.uuid4().hex}")
     return cells
 
 
@@ -227,7 +232,7 @@ def publish_feature_importances(spark: SparkSession, data_dir: str,
     cells = importance_cells(feature_importances(spark, data_dir))
     when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "importance",
-            when, token=f"importance-{when.isoformat()}")
+            when, token=f"importance-{uuid.uuid4().hex}")
     return cells
 
 
@@ -238,5 +243,5 @@ def publish_scenario_predictions(spark: SparkSession, data_dir: str,
     cells = prediction_cells(score_scenario_grid(spark, data_dir))
     when = _publish_now()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "predictor",
-            when, token=f"predictor-{when.isoformat()}")
+            when, token=f"predictor-{uuid.uuid4().hex}")
     return cells

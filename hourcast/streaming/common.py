@@ -21,18 +21,11 @@ from hourcast.sources.tables import TableStore
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str,
-                   max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files of landed table ``name`` in ``folder``.
-
-    ``file_glob`` picks the table's files when the folder holds other
-    tables too (``incident_reports.parquet`` in a data folder).
-    """
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of landed table ``name`` in ``folder``."""
     reader = spark.readStream.schema(schemas.LANDED_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 

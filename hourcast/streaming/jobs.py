@@ -35,15 +35,14 @@ class _Job:
     name = "job"
 
     def __init__(self, spark: SparkSession, source_path: str, tables: TableStore,
-                 max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source_path = source_path
         self.tables = tables
         self.max_files = max_files_per_trigger
-        self.file_glob = file_glob
 
     def source(self, name: str) -> DataFrame:
-        return landing_stream(self.spark, self.source_path, name, self.max_files, self.file_glob)
+        return landing_stream(self.spark, self.source_path, name, self.max_files)
 
     @property
     def checkpoint(self) -> str:
@@ -158,9 +157,8 @@ class PredictionRequestStream(_Job):
     name = "responses"
 
     def __init__(self, spark: SparkSession, source_path: str, tables: TableStore,
-                 cell_log: DataFrame, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None):
-        super().__init__(spark, source_path, tables, max_files_per_trigger, file_glob)
+                 cell_log: DataFrame, max_files_per_trigger: int | None = None):
+        super().__init__(spark, source_path, tables, max_files_per_trigger)
         self.cell_log = cell_log
 
     def writer(self):
@@ -199,9 +197,8 @@ class RequestStatusStream(_Job):
     name = "request_status"
 
     def __init__(self, spark: SparkSession, source_path: str, tables: TableStore,
-                 state: DataFrame, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None):
-        super().__init__(spark, source_path, tables, max_files_per_trigger, file_glob)
+                 state: DataFrame, max_files_per_trigger: int | None = None):
+        super().__init__(spark, source_path, tables, max_files_per_trigger)
         self.state = state
 
     def writer(self):

@@ -105,3 +105,16 @@ def test_compaction_keeps_rows_and_the_mark(spark, tiny_dir, scratch):
     assert _same(job.table(), inputs.incidents(spark, tiny_dir))
     assert len(job.table().inputFiles()) <= len(
         store.read_snapshot("incidents", compacted).inputFiles()) + 8
+
+
+def test_an_earlier_cutoff_never_lands_rows_twice(spark, tiny_dir, scratch):
+    source = landed.incident_reports(spark, tiny_dir)
+    cuts = ingest_jobs.landing_cutoffs(source, 3)
+    ingest = ingest_jobs.IncrementalIngest(TableStore(spark, f"{scratch}/a"), source)
+    hourly = ingest_jobs.HourlyRefresh(TableStore(spark, f"{scratch}/b"), source, inputs.weather(spark, tiny_dir))
+    for cut in (cuts[1], cuts[0], cuts[2]):
+        ingest.run(cut)
+        hourly.refresh(cut)
+        ingest.compact()
+    assert _same(ingest.table(), inputs.incidents(spark, tiny_dir))
+    assert _same(hourly.table(), inputs.hourly(spark, tiny_dir))

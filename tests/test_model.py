@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import model as M
 from hourcast.operators import profiles
 from hourcast.plans import inputs, model_jobs
+from hourcast.sources.tables import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,37 @@ def test_training_summary(spark, small_dir, run):
     assert math.isfinite(row.rmse) and row.rmse >= 0
 
 
+def test_forest_has_its_settings(spark, small_dir, run):
+    trees = model_jobs.fit_count_model(spark, small_dir, run).collect()
+    assert len(trees) == 50
+    assert all(1 <= t.depth <= 10 and t.num_nodes >= 3 for t in trees)
+
+
+def test_published_importances(spark, tiny_dir, scratch):
+    tables = TableStore(spark, scratch)
+    cells = model_jobs.publish_feature_importances(spark, tiny_dir, tables).collect()
+    assert len(cells) == 9 and abs(sum(c.value for c in cells) - 1) <= 1e-9
+    stored = tables.read_snapshot("store")
+    before = inputs.store_state(spark, tiny_dir)
+    assert stored.where("row_key = 'model_v1' AND family = 'imp'").count() >= 9
+    other = "store_table != 'importance'"
+    assert stored.where(other).count() == before.where(other).count()
+
+
+def test_training_sees_new_data_and_replaces_its_tables(spark, tiny_dir, scratch):
+    folder, tables = f"{scratch}/landed", TableStore(spark, f"{scratch}/out")
+    for name in ("incident_reports", "weather_daily"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    first = model_jobs.train_count_model_job(spark, folder, tables).first()
+    rows = tables.read("hourly_scored").count()
+    half = spark.read.parquet(f"{tiny_dir}/incident_reports.parquet").limit(600)
+    half.write.mode("overwrite").parquet(f"{folder}/incident_reports.parquet")
+    spark.catalog.refreshByPath(folder)
+    second = model_jobs.train_count_model_job(spark, folder, tables).first()
+    assert second.total_rows < first.total_rows
+    assert rows == first.model_rows and tables.read("hourly_scored").count() == second.model_rows
+
+
 def test_split_is_stable_and_near_share(spark, small_dir):
     a = model_jobs.split_train_test(spark, small_dir)
     b = model_jobs.split_train_test(spark, small_dir).repartition(5)
@@ -38,7 +70,7 @@ def test_split_is_stable_and_near_share(spark, small_dir):
 
 
 def test_importances(spark, small_dir, run):
-    rows = model_jobs.feature_importances(spark, small_dir).collect()
+    rows = model_jobs.feature_importances(spark, small_dir, run).collect()
     assert [r.feature for r in rows] == ["hour", "day_of_week", "month", "is_weekend",
                                          "tmax", "tmin", "prcp", "snow", "snwd"]
     assert len(rows) == 9 and all(r.importance >= 0 for r in rows)
@@ -46,16 +78,16 @@ def test_importances(spark, small_dir, run):
 
 
 def test_scores_stay_in_label_range(spark, small_dir, run):
-    scored = model_jobs.score_hourly_history(spark, small_dir)
+    scored = model_jobs.score_hourly_history(spark, small_dir, run)
     lo, hi, n = scored.agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()
     assert n == inputs.model_rows(spark, small_dir).count()
     assert run.train_min <= lo and hi <= run.train_max
-    again = model_jobs.score_hourly_history(spark, small_dir)
+    again = model_jobs.score_hourly_history(spark, small_dir, run)
     assert scored.exceptAll(again).count() == 0
-    grid = model_jobs.score_scenario_grid(spark, small_dir)
+    grid = model_jobs.score_scenario_grid(spark, small_dir, run)
     glo, ghi, gn = grid.agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()
     assert gn == 8064 and run.train_min <= glo and ghi <= run.train_max
-    reqs = model_jobs.score_requests_with_model(spark, small_dir)
+    reqs = model_jobs.score_requests_with_model(spark, small_dir, run)
     assert reqs.count() == reqs.select("request_id").distinct().count()
     rlo, rhi = reqs.agg(F.min("prediction"), F.max("prediction")).first()
     assert run.train_min <= rlo and rhi <= run.train_max

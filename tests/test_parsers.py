@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.functions.scenario import tmax_bin
+from hourcast.functions.timeparse import micros_between
 from hourcast.functions import scenario as S
 from hourcast.functions.text import clean_text, float_prefix, float_prefix_or_zero, int_prefix
 from hourcast.functions.timeparse import parse_event_time, parse_iso_day
@@ -137,3 +139,19 @@ def test_event_time_ignores_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 31, 1, 30)]
+
+
+def test_delays_take_no_time_zone_into_account(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        gap = micros_between(F.lit("2024-03-10 02:30:00").cast("timestamp_ntz"), F.lit("2024-04-09 03:00:00.5").cast("timestamp_ntz"))
+        assert spark.range(1).select(gap).first()[0] == (30 * 86400 + 1800) * 1_000_000 + 500_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_huge_values_snap_to_the_end_bins(spark):
+    values = [1e18, -1e18, 15.0, 15.1, None]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(tmax_bin(F.col("x"))).collect()
+    assert [r[0] for r in rows] == [40, -10, 10, 20, None]

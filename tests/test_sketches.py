@@ -35,8 +35,7 @@ def _skewed_blocks(n: int, seed: int = 7):
 def test_heavy_blocks_bounds_with_many_partitions(spark):
     names = _skewed_blocks(60_000)
     df = spark.createDataFrame([(b,) for b in names], "block string").repartition(12)
-    # A small counter budget forces many Misra-Gries reductions.
-    got = {r.block: r.incidents for r in sketches.approx_heavy_blocks(df, 0.01, k=300).collect()}
+    got = {r.block: r.incidents for r in sketches.approx_heavy_blocks(df, 0.01).collect()}
     exact = collections.Counter(b.strip().upper() for b in names)
     n = len(names)
     for block, count in exact.items():
@@ -44,7 +43,7 @@ def test_heavy_blocks_bounds_with_many_partitions(spark):
             assert block in got
     for block, est in got.items():
         assert exact[block] >= 0.005 * n
-        assert abs(est - exact[block]) <= 0.001 * n + n / 301
+        assert abs(est - exact[block]) <= 0.001 * n
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from hourcast import streaming
 from hourcast.operators import requests as R
 from hourcast.plans import inputs, serving
 from hourcast.sources.tables import TableStore
@@ -38,6 +39,14 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_whole_table_streams_read_any_layout(spark, tiny_dir, scratch):
+    for name in ("incident_reports", "cell_versions"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for folder in (tiny_dir, scratch):
+        assert _same(streaming.stream_cell_state(spark, folder), inputs.store_state(spark, tiny_dir))
+        assert _same(streaming.stream_incident_ingest(spark, folder), inputs.incidents(spark, tiny_dir))
+
+
 def test_incident_streams_restart(spark, data_root, scratch):
     src = f"{data_root}/odd/incident_reports.parquet"
     landing = os.path.join(scratch, "landing")
