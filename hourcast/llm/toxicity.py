@@ -12,6 +12,7 @@ on a sample of labelled texts of bounded size.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,10 +33,15 @@ SHARPNESS = 20.0
 EPSILON = 1e-4
 
 
-def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(words: list[str], at_once: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of words with their borders marked, word after word, and how many each has."""
-    if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    parts = [_hashed_grams(words[i:i + at_once]) for i in range(0, len(words), at_once)]
+    if not parts:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    return np.concatenate([grams for grams, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+
+def _hashed_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     marked = [f"<{word}>" for word in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
@@ -49,7 +55,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             value = (value ^ letters[k:k + last]) * np.uint64(0x9E3779B97F4A7C15)
             value ^= value >> np.uint64(29)
         inside = owner[:last] == owner[size - 1:size - 1 + last]
-        hashes.append((value[inside] & np.uint64(BUCKETS - 1)).astype(np.int64))
+        hashes.append((value[inside] & np.uint64(BUCKETS - 1)).astype(np.int32))
         owners.append(owner[:last][inside])
     hashed, belongs = np.concatenate(hashes), np.concatenate(owners)
     order = np.argsort(belongs, kind="stable")
@@ -80,12 +86,12 @@ def _best_passages(words: np.ndarray, sizes: np.ndarray, word_scores: np.ndarray
 def _numbered(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words of some texts, all words by their number, and how many each text has."""
     numbers: dict[str, int] = {}
-    words, sizes = [], []
+    words, sizes = array("i"), []
     for text in texts:
         own = [numbers.setdefault(word, len(numbers)) for word in WORD.findall((text or "").lower())]
-        words += own
+        words.extend(own)
         sizes.append(len(own))
-    return list(numbers), np.array(words, np.int64), np.array(sizes, np.int64)
+    return list(numbers), np.frombuffer(words, np.int32) if words else np.zeros(0, np.int32), np.array(sizes, np.int64)
 
 
 @dataclass(frozen=True)
@@ -157,7 +163,7 @@ def fit(texts: list[str | None], toxic: list[int], base_rate: float, dimensions:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label_column: str = "toxic", sample_rows: int = 3000) -> ToxicityModel:
+                   label_column: str = "toxic", sample_rows: int = 2000) -> ToxicityModel:
     """Train on up to `sample_rows` labelled texts of either label, chosen by a hash of their ids.
 
     Rows without id or label teach nothing.
