@@ -118,7 +118,7 @@ def feature_importances(spark: SparkSession, data_dir: str, run: M.ModelRun | No
                         tables: TableStore | None = None) -> DataFrame:
     """The share of each feature in the forest; replaces table ``feature_importances``."""
     run, tables = run or fitted(spark, data_dir), tables or TableStore.fresh(spark, "feature_importances")
-    return tables.overwrite(M.feature_importances(spark, run.model), "feature_importances")
+    return tables.overwrite(M.feature_importances(spark, run.model).coalesce(1), "feature_importances")
 
 
 def score_scenario_grid(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None,
