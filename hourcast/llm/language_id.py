@@ -17,6 +17,7 @@ from functools import reduce
 from math import log
 from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ MAX_LANGUAGES = 60
 VOCABULARY = 20_000
 #: So many words of a text count as independent evidence; more only settle their mix.
 INDEPENDENT_WORDS = 50
+MAX_CLUES = 500
 HOST_STRENGTH, DOMAIN_STRENGTH = 10.0, 100.0
 
 
@@ -61,8 +63,9 @@ def identify_languages(pages: DataFrame, id_column: str = "page_id", url_column:
     html = F.col(html_column)
     host, path = host_and_path(F.col(url_column))
     counted = (pages.select(declared_language(html).alias("declared"),
-                            F.explode(F.regexp_extract_all(visible_text(html), F.lit(r"[\p{L}]+"), F.lit(0))).alias("word"))
-               .where("declared != ''").groupBy("word", "declared").agg(F.count("*").alias("n")))
+                            F.regexp_extract_all(visible_text(html), F.lit(r"[\p{L}]+"), F.lit(0)).alias("words"))
+               .where("declared != ''").select("declared", F.explode("words").alias("word"))
+               .groupBy("word", "declared").agg(F.count("*").alias("n")))
     counted = written(counted, "languages")
     languages = [row["declared"] for row in counted.groupBy("declared").agg(F.sum("n").alias("n"))
                  .orderBy(F.desc("n"), "declared").limit(MAX_LANGUAGES).collect()]
@@ -72,57 +75,52 @@ def identify_languages(pages: DataFrame, id_column: str = "page_id", url_column:
     per_language = [F.sum(F.when(F.col("declared") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
     vocabulary = (counted.groupBy("word").agg(F.sum("n").alias("total"), *per_language)
                   .orderBy(F.desc("total"), "word").limit(VOCABULARY).collect())
-    sizes = [sum(row[i + 2] for row in vocabulary) for i in range(len(languages))]
-    chances = {row["word"]: [log((row[i + 2] + 0.5) / (sizes[i] + 0.5 * len(vocabulary))) for i in range(len(languages))]
-               for row in vocabulary}
+    counts = np.array([row[2:] for row in vocabulary], float) + 0.5
+    chances = np.log(counts / counts.sum(axis=0))
+    places = {row["word"]: i for i, row in enumerate(vocabulary)}
 
     @F.pandas_udf("array<double>")
     def text_evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = re.compile(WORD)
         for texts in batches:
-            yield pd.Series([_evidence(Counter(words.findall(text)), chances, len(languages)) for text in texts])
+            yield pd.Series([_evidence(Counter(words.findall(text)), places, chances) for text in texts])
 
     seen = written(pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"),
                                 declared_language(html).alias("declared"), text_evidence(visible_text(html)).alias("text"))
                    .withColumn("suffix", address_suffix(F.col("host"), F.col("path")))
                    .withColumn("domain", F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0)), "languages")
     numbers = range(len(languages))
-    read = F.transform("text", lambda x: F.exp(x - F.array_max("text")))
-    total = F.aggregate("read", F.lit(0.0), lambda a, b: a + b)
-    judged = seen.withColumn("read", read).select("*", *((F.get("read", F.lit(i)) / total).alias(f"p{i}") for i in numbers))
-    sums = [F.sum(f"p{i}").alias(f"s{i}") for i in numbers]
-    overall = judged.agg(*sums).first()
+    sums = [F.sum(F.exp(F.get("text", F.lit(i)))).alias(f"s{i}") for i in numbers]
+    overall = seen.agg(*sums).first()
     share = [(overall[i] + 1) / (sum(overall) + len(languages)) for i in numbers]
 
-    def clue(column: str) -> Column:
-        """Log-likelihood of a column's value in each language, from its commonest values; others say nothing."""
-        rows = (judged.where(F.col(column) != "").groupBy(column).agg(F.count("*").alias("n"), *sums)
-                .orderBy(F.desc("n"), column).limit(500).collect())
-        table = [x for row in rows for x in (F.lit(row[0]), F.array(*(
-            F.lit(log((row[i + 2] + share[i]) / (overall[i] + 1))) for i in numbers)))]
-        return F.try_element_at(F.create_map(*table), F.col(column)) if table else F.lit(None).cast("array<double>")
+    def clues(column: str) -> DataFrame:
+        """Log-likelihood of a column's values in each language, for its MAX_CLUES commonest ones; others say nothing."""
+        likelihood = F.array(*(F.log((F.col(f"s{i}") + share[i]) / (overall[i] + 1)) for i in numbers))
+        return F.broadcast(seen.where(F.col(column) != "").groupBy(column).agg(F.count("*").alias("n"), *sums)
+                           .orderBy(F.desc("n"), column).limit(MAX_CLUES).select(column, likelihood.alias(f"of_{column}")))
 
-    hosts = judged.where("host != ''").groupBy("domain", "host").agg(*sums)
+    hosts = seen.where("host != ''").groupBy("domain", "host").agg(*sums)
     domains = hosts.groupBy("domain").agg(*(F.sum(f"s{i}").alias(f"d{i}") for i in numbers))
     size = lambda name: reduce(add, (F.col(f"{name}{i}") for i in numbers))
     of_domain = lambda i: (F.col(f"d{i}") + DOMAIN_STRENGTH * share[i]) / (size("d") + DOMAIN_STRENGTH)
     priors = written(hosts.join(domains, "domain").select("host", F.array(*(
         F.log((F.col(f"s{i}") + HOST_STRENGTH * of_domain(i)) / (size("s") + HOST_STRENGTH)) for i in numbers)).alias("prior")), "languages")
-    kinds = [F.coalesce("prior", F.array(*(F.lit(log(x)) for x in share))), F.col("text"), clue("declared"), clue("suffix")]
+    kinds = [F.coalesce("prior", F.array(*(F.lit(log(x)) for x in share))), F.col("text"), F.col("of_declared"), F.col("of_suffix")]
     weighed = F.array(*(F.struct(F.exp(reduce(add, (F.coalesce(F.get(kind, F.lit(i)), F.lit(0.0)) for kind in kinds))
                                        ).alias("weight"), F.lit(-i).alias("rank"), F.lit(x).alias("language"))
                         for i, x in enumerate(languages)))
-    return (seen.join(priors, "host", "left").withColumn("weighed", weighed).withColumn("best", F.array_max("weighed"))
+    return (seen.join(clues("declared"), "declared", "left").join(clues("suffix"), "suffix", "left")
+            .join(priors, "host", "left").withColumn("weighed", weighed).withColumn("best", F.array_max("weighed"))
             .select(F.col("id").alias(id_column), "host", "declared", "best.language", (
                 F.col("best.weight") / F.aggregate("weighed", F.lit(0.0), lambda a, b: a + b["weight"])).alias("probability")))
 
 
-def _evidence(words: Counter, chances: dict[str, list[float]], languages: int) -> list[float]:
-    """Log-likelihoods of a text's known words, the best at 0, scaled to INDEPENDENT_WORDS at most."""
-    known = [(chances[word], n) for word, n in words.items() if word in chances]
-    total = sum(n for _, n in known)
-    if not total:
-        return [0.0] * languages
-    scale = min(1.0, INDEPENDENT_WORDS / total)
-    sums = [scale * sum(chance[i] * n for chance, n in known) for i in range(languages)]
-    return [x - max(sums) for x in sums]
+def _evidence(words: Counter, places: dict[str, int], chances: np.ndarray) -> np.ndarray:
+    """The log-probability of each language by a text's known words, which count as INDEPENDENT_WORDS at most."""
+    known = [(places[word], n) for word, n in words.items() if word in places]
+    sums = np.zeros(chances.shape[1])
+    if known:
+        rows, counts = np.array(known).T
+        sums = counts @ chances[rows] * min(1.0, INDEPENDENT_WORDS / counts.sum())
+    return sums - np.logaddexp.reduce(sums)
