@@ -63,8 +63,8 @@ def identify_languages(pages: DataFrame, id_column: str = "page_id", url_column:
     html = F.col(html_column)
     host, path = host_and_path(F.col(url_column))
     counted = (pages.select(declared_language(html).alias("declared"),
-                            F.regexp_extract_all(visible_text(html), F.lit(r"[\p{L}]+"), F.lit(0)).alias("words"))
-               .where("declared != ''").select("declared", F.explode("words").alias("word"))
+                            F.split(visible_text(html), r"[^\p{L}]+").alias("words"))
+               .where("declared != ''").select("declared", F.explode("words").alias("word")).where("word != ''")
                .groupBy("word", "declared").agg(F.count("*").alias("n")))
     counted = written(counted, "languages")
     languages = [row["declared"] for row in counted.groupBy("declared").agg(F.sum("n").alias("n"))
