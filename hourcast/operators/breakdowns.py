@@ -80,6 +80,35 @@ def community_area_monthly_counts(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidents")))
 
 
+def near_repeat_incidents(records: DataFrame, days: int = 14) -> DataFrame:
+    """How often an offence recurs on its block within ``days`` days, per cleaned type.
+
+    A record is a repeat if one of the same type and block happened before it,
+    at most ``days`` days earlier; records of the same moment don't make each
+    other repeats. Time is cut into periods of ``days`` days, so the moment
+    before lies in the same period or is the last one of the period before.
+    A window then holds one period of a block, however long its history.
+    """
+    place = ["primary_type", "block"]
+    moments = (_timed(records).where(F.col("block").isNotNull() & F.col("primary_type").isNotNull())
+               .groupBy(clean_text("primary_type").alias("primary_type"), clean_text("block").alias("block"),
+                        "crime_ts")
+               .agg(F.count(F.lit(1)).alias("incidents"))
+               .withColumn("period", F.floor(F.unix_date(F.to_date("crime_ts")) / days))
+               .checkpoint(eager=True))
+    last = (moments.groupBy(*place, (F.col("period") + 1).alias("period"))
+            .agg(F.max("crime_ts").alias("last_of_period_before")))
+    within = Window.partitionBy(*place, "period").orderBy("crime_ts")
+    before = F.coalesce("moment_before", "last_of_period_before")
+    is_repeat = F.col("crime_ts") - before <= F.expr(f"INTERVAL {days} DAYS")
+    return (moments.withColumn("moment_before", F.lag("crime_ts").over(within))
+            .join(last, [*place, "period"], "left")
+            .groupBy("primary_type")
+            .agg(F.sum("incidents").alias("incidents"),
+                 F.sum(F.when(is_repeat, F.col("incidents")).otherwise(0)).alias("repeats"))
+            .withColumn("repeat_share", F.col("repeats") / F.col("incidents")))
+
+
 def type_weather_daily_rate(incidents: DataFrame, daily: DataFrame) -> DataFrame:
     """Mean daily incidents of each offence type under each weather condition.
 

@@ -130,6 +130,11 @@ def geo_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.geo_cell_counts(inputs.incidents(spark, data_dir))
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of incidents that follow one of their type on the same block within 14 days."""
+    return breakdowns.near_repeat_incidents(inputs.current_records(spark, data_dir))
+
+
 def community_area_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.community_area_monthly_counts(inputs.current_records(spark, data_dir))
 

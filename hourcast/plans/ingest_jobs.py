@@ -43,6 +43,17 @@ def build_hourly_rollup(spark: SparkSession, data_dir: str, store: TableStore |
     return store.create(inputs.hourly(spark, data_dir), "hourly")
 
 
+def build_hourly_from_text(spark: SparkSession, incident_path: str, weather_path: str,
+                           store: TableStore | None = None) -> DataFrame:
+    """Write the tables ``incidents``, ``weather`` and ``hourly`` from folders of landed text."""
+    store = _store(spark, store, "build_hourly_from_text")
+    incidents = store.create(
+        ingest.normalize_incidents(landed.scan_incident_text(spark, incident_path)), "incidents")
+    weather = store.create(
+        ingest.normalize_weather(landed.scan_weather_text(spark, weather_path)), "weather")
+    return store.create(rollup.hourly_counts(incidents, weather), "hourly")
+
+
 def enrich_incidents_with_weather(spark: SparkSession, data_dir: str,
                                   store: TableStore | None = None) -> DataFrame:
     """Write every incident paired with its day's weather rows."""

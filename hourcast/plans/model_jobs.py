@@ -11,16 +11,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourcast.operators import forecast
 from hourcast.operators import model as M
 from hourcast.operators import requests as R
 from hourcast.operators import scenarios, store
 from hourcast.operators.profiles import hourly_profile
-from hourcast.plans import inputs
+from hourcast.plans import ingest_jobs, inputs
+from hourcast.sources import landed
 from hourcast.sources.tables import TableStore
 from hourcast.functions.timeparse import ntz_literal
 
@@ -138,6 +141,12 @@ def score_requests_with_model(spark: SparkSession, data_dir: str, run: M.ModelRu
     return M.score_requests((run or fitted(spark, data_dir)).model, typed)
 
 
+def forecast_next_week(spark: SparkSession, data_dir: str, run: M.ModelRun | None = None) -> DataFrame:
+    """Predicted incidents for every hour of the seven days after the last forecast was issued."""
+    return forecast.forecast_next_week((run or fitted(spark, data_dir)).model,
+                                       landed.weather_forecast(spark, data_dir))
+
+
 def cross_validate_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine forest settings ranked by three-fold cross-validated RMSE."""
     return M.cross_validate(inputs.model_rows(spark, data_dir))
@@ -183,6 +192,15 @@ def prediction_cells(scored_grid: DataFrame) -> DataFrame:
         f"stack({len(PREDICTION_QUALIFIERS)}, {stack}) AS (qualifier, value)")
 
 
+def saved_run_cells(tables: TableStore) -> DataFrame:
+    """All cells to publish from the saved tables ``hourly``, ``feature_importances`` and ``scored_grid``."""
+    parts = {"profile": profile_cells(tables.read("hourly")),
+             "importance": importance_cells(tables.read("feature_importances")),
+             "predictor": prediction_cells(tables.read("scored_grid"))}
+    named = [cells.select(F.lit(name).alias("store_table"), "*") for name, cells in parts.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells: DataFrame,
             store_table: str | None, version_ts: dt.datetime, token: str) -> DataFrame:
     """Upsert ``cells`` into the store snapshot as a new committed version.
@@ -245,3 +263,18 @@ def publish_scenario_predictions(spark: SparkSession, data_dir: str,
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "predictor",
             when, token=f"predictor-{uuid.uuid4().hex}")
     return cells
+
+
+def publish_model_run(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Publish a finished run from its saved tables into all three serving tables; nothing is fitted or scored.
+
+    ``tables`` holds the run. Without it, the hourly table and a run are made first.
+    """
+    if tables is None:
+        tables = TableStore.fresh(spark, "publish_model_run")
+        ingest_jobs.build_hourly_rollup(spark, data_dir, tables)
+        train_model_stage(spark, data_dir, tables)
+    cells = saved_run_cells(tables).checkpoint(eager=True)
+    publish(spark, tables, inputs.store_state(spark, data_dir), cells, None, _publish_now(),
+            token=f"run-{uuid.uuid4().hex}")
+    return cells

@@ -30,6 +30,12 @@ WEATHER_DAILY = T.StructType([
     T.StructField("tmin", T.DoubleType()),
 ])
 
+WEATHER_FORECAST = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("issued_at", T.TimestampNTZType()),
+    *WEATHER_DAILY.fields,
+])
+
 PREDICT_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampNTZType()),
@@ -68,6 +74,7 @@ CELL_KEY = ("store_table", "row_key", "family", "qualifier")
 LANDED_TABLES = {
     "incident_reports": INCIDENT_REPORTS,
     "weather_daily": WEATHER_DAILY,
+    "weather_forecast": WEATHER_FORECAST,
     "predict_requests": PREDICT_REQUESTS,
     "cell_versions": CELL_VERSIONS,
 }

@@ -32,6 +32,10 @@ def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "weather_daily")
 
 
+def weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "weather_forecast")
+
+
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "predict_requests")
 
@@ -45,13 +49,18 @@ def scan_text(spark: SparkSession, path: str, schema: T.StructType,
     """Read comma-separated landed text with a header and a fixed schema.
 
     ``\\N`` and empty fields are NULL, as are fields that do not parse as
-    their column type. ``quote=''`` splits on every comma, ignoring quotes.
+    their column type. Quoted fields may hold commas, line breaks and doubled
+    quotes; a file is then read by a single task, so land many files rather
+    than a large one. ``quote=''`` splits on every comma and line end, ignoring
+    quotes.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("nullValue", "\\N")
             .option("quote", quote if quote else "\u0000")
+            .option("escape", quote if quote else "\\")
+            .option("multiLine", bool(quote))
             .csv(path))
 
 
