@@ -28,7 +28,7 @@ from hourcast.llm.tables import written
 
 LENGTH = 400
 RUN_ANCHORS = 200_000
-ANCHORS = "row long, first int, last int, core long, cover long"
+ANCHORS = "row long, first int, last int, whole boolean, unsettled boolean"
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -39,13 +39,9 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = max(1, texts.rdd.getNumPartitions())
     runs = texts.mapInArrow(lambda batches: _runs(batches, length, parts), "part int, shared binary, tails binary, anchors binary")
     shared = written(runs.groupBy("part").applyInArrow(_shared_anchors, ANCHORS), "suffixes")
-    covers = shared.groupBy("core", "cover").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("one"))
-    covers = written(covers, "suffixes")
-    whole = (shared.join(covers.where("copies > 1").select("core", "cover"), ["core", "cover"], "left_semi")
-             .select("row", "first", "last"))
-    open_cores = covers.where("copies = 1").select("core").distinct()
-    unsettled = covers.join(open_cores, "core", "left_semi").select("one.*")
-    by_row = unsettled.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
+    whole = shared.where("whole").select("row", "first", "last")
+    by_row = (shared.where("unsettled").groupBy("row")
+              .agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
     windows = (texts.join(by_row, "row").select("row", "data", "stretches")
                .mapInArrow(lambda batches: _windows(batches, length), "row long, start long, hash long"))
     alike = Window.partitionBy("hash").orderBy("row", "start")
@@ -114,7 +110,13 @@ def _dealt(keys: list[bytes], found: np.ndarray, parts: int) -> pa.RecordBatch:
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of all runs of a part, the anchors whose core another one has too."""
+    """Of all runs of a part, the anchors whose core another one has too, and what is known of their windows.
+
+    Equal cores begin alike, so all of them are in this part. `whole`: all that
+    the windows cover occurs twice. `unsettled`: the windows are to be compared
+    one by one, as something with this core occurs once; one anchor stands for
+    all that cover the same.
+    """
     rows = table.select(["shared", "tails", "anchors"]).to_pylist()
     runs = [(row["shared"], front_decode(row["shared"], row["tails"])) for row in rows]
     offsets = np.cumsum([0, *(len(shared) for shared, _ in runs)]).tolist()
@@ -135,7 +137,14 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     kept = anchors[np.concatenate(alike)] if alike else anchors[:0]
     _, which, copies = np.unique(kept["core"], return_inverse=True, return_counts=True)
     kept = kept[copies[which] > 1]
-    return pa.table({name: np.ascontiguousarray(kept[name]) for name in ANCHOR.names})
+    both = kept["core"] * np.int64(0x9E3779B97F4A7C1) + kept["cover"]
+    _, one, which, copies = np.unique(both, return_index=True, return_inverse=True, return_counts=True)
+    whole = copies[which] > 1
+    unsettled = np.zeros(len(kept), bool)
+    unsettled[one] = True
+    unsettled &= np.isin(kept["core"], kept["core"][~whole])
+    columns = {name: np.ascontiguousarray(kept[name]) for name in ("row", "first", "last")}
+    return pa.table(columns | {"whole": whole, "unsettled": unsettled})
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
