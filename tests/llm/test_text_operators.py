@@ -64,6 +64,15 @@ def test_personal_data(docs):
     assert all(texts[i] == t for i, t in enumerate(TEXTS) if not found[i])
 
 
+def test_secrets_of_any_length_after_any_separator(spark):
+    # The tokens are made up for the test.
+    token = "".join(RNG.choice("abcdefXYZ0123456789") for _ in range(180)) + "a1"
+    texts = [f'token = "{token}"', f"api key:\n{token[:40]}\n", f"secret\t{token[:32]}", f"password ({token[:128]}7)"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.value for s in r.spans] for r in rows} == {
+        0: [token], 1: [token[:40]], 2: [token[:32]], 3: [token[:128] + "7"]}
+
+
 def test_packing_is_an_exact_round_trip(docs):
     rows = pack_texts(docs, window=256, open_windows=4).collect()
     encode = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
