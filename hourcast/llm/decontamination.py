@@ -1,12 +1,14 @@
 """Benchmark items that leaked into training texts, found by searching the benchmark with every passage.
 
-The benchmark is indexed by word pairs with BM25 weights. Every passage of
+The benchmark is indexed by word pairs with BM25 weights (a question of one
+word by that word). Every passage of
 every text is a query, and block-max WAND retrieves all items above the
 threshold: posting lists carry the largest weight of the whole list and of
 each block, so stretches of items that can't reach it are skipped. Weights are
 scaled so that an item which would pass the final check scores 1 or more. That
 check compares words: enough of the question's five-word shingles and of the
-answer's words must stand in the passage.
+answer's words must stand in the passage, the latter in any order, so only the
+question's pairs count towards the threshold.
 """
 
 from __future__ import annotations
@@ -58,25 +60,27 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int | None, str | None]]):
         self.items: list[Item] = []
         pairs: list[Counter] = []
+        sure: list[set] = []  # what the question alone is indexed by
         for key, text in items:
             words = WORD.findall((text or "").lower())
             if len(words) < 2:
                 continue
             cut = len(words) - max(1, int(ANSWER_SHARE * len(words)))
             self.items.append(Item(key, len(words), shingles(words[:cut]), frozenset(words[cut:])))
-            pairs.append(Counter(zip(words, words[1:], strict=False)))
+            asked = set(zip(words[:cut], words[1:cut], strict=False)) or {(words[0],)}
+            sure.append(asked)
+            pairs.append(Counter([*zip(words, words[1:], strict=False), *(term for term in asked if len(term) == 1)]))
         self.longest = max((item.words for item in self.items), default=1)
         found_in = Counter(pair for counts in pairs for pair in counts)
         mean = sum(sum(c.values()) for c in pairs) / max(1, len(pairs))
-        postings: dict[tuple[str, str], list[tuple[int, float]]] = defaultdict(list)
-        for i, (item, counts) in enumerate(zip(self.items, pairs, strict=True)):
+        postings: dict[tuple[str, ...], list[tuple[int, float]]] = defaultdict(list)
+        for i, (item, counts, asked) in enumerate(zip(self.items, pairs, sure, strict=True)):
             norm = K1 * (1 - B + B * sum(counts.values()) / mean)
             weights = {pair: log(1 + (len(pairs) - found_in[pair] + 0.5) / (found_in[pair] + 0.5)) * n * (K1 + 1) / (n + norm)
                        for pair, n in counts.items()}
-            # As many pairs may be missing from a passage that still passes the check.
-            spare = (int((1 - LEAST_OVERLAP) * len(item.question) + 1e-9) + 1
-                     + 2 * int((1 - LEAST_OVERLAP) * len(item.answer) + 1e-9))
-            least = sum(sorted(weights.values())[:max(1, len(weights) - spare)])
+            # A passage that passes the check lacks at most one of the question's pairs for each missing shingle.
+            spare = int((1 - LEAST_OVERLAP) * len(item.question) + 1e-9)
+            least = sum(sorted(weights[pair] for pair in asked)[:max(1, len(asked) - spare)])
             for pair, weight in weights.items():
                 postings[pair].append((i, weight / least))
         self.postings = {}
@@ -84,8 +88,9 @@ class BenchmarkIndex:
             numbers, weights = map(list, zip(*entries, strict=True))
             blocks = [max(weights[k:k + BLOCK]) for k in range(0, len(weights), BLOCK)]
             self.postings[pair] = Postings(numbers, weights, blocks, max(blocks))
+        self.single = any(len(term) == 1 for term in self.postings)
 
-    def search(self, pairs: set[tuple[str, str]]) -> Iterator[tuple[int, float]]:
+    def search(self, pairs: set[tuple[str, ...]]) -> Iterator[tuple[int, float]]:
         """All items that score 1 or more for a set of indexed pairs, by block-max WAND."""
         lists = [self.postings[pair] for pair in pairs]
         if sum(p.max for p in lists) < 1 - 1e-9:
@@ -131,6 +136,10 @@ class BenchmarkIndex:
         for i, pair in enumerate(zip(words, words[1:], strict=False)):
             if pair in known:
                 by_stretch[i // self.longest].add(pair)
+        if self.single:
+            for i, word in enumerate(words):
+                if (word,) in known:
+                    by_stretch[i // self.longest].add((word,))
         best: dict[int, dict] = {}
         for stretch in sorted(by_stretch.keys() | {s - 1 for s in by_stretch if s}):
             pairs = by_stretch.get(stretch, set()) | by_stretch.get(stretch + 1, set())

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hourcast.llm.decontamination import drop_contaminated, find_leaks
+from hourcast.llm.decontamination import LEAST_OVERLAP, BenchmarkIndex, drop_contaminated, find_leaks
 from hourcast.llm.language_id import identify_languages
 from hourcast.llm.license_scan import scan_licenses
 from hourcast.llm.packing import END_ID, load_tokenizer, pack_texts
@@ -96,6 +96,30 @@ def test_leaks(spark, docs):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_their_answer_in_another_order():
+    question, answer = "which old river runs past nine mills here", "slow green water today"
+    index = BenchmarkIndex([(1, f"{question} {answer}"), (2, "gallium melts"), (3, "some quite different words that nobody asks about at all")])
+    found = lambda text: [match["item_id"] for match in index.matches(text)]
+    assert found(f"{question} indeed today the water is green and slow") == [1]
+    assert found("today the water is green and slow") == []
+    assert found("it melts as gallium does") == [2]
+
+
+def test_every_item_that_passes_the_check_is_retrieved():
+    rng = random.Random(3)
+    for _ in range(300):
+        items = [[rng.choice("abcdefghijklmnop"[:rng.randint(2, 16)]) for _ in range(rng.randint(2, 40))] for _ in range(5)]
+        index = BenchmarkIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+        text = [w if rng.random() > 0.03 else "z" for w in rng.choice(items)]
+        cut = rng.randint(len(text) // 2, len(text))
+        text = (text[:cut] + rng.sample(text[cut:], len(text) - cut))[:2 * index.longest]
+        there = lambda item: frozenset(zip(*(text[k:] for k in range(len(next(iter(item.question))))), strict=False))
+        passing = {item.id for item in index.items
+                   if len(item.question & there(item)) >= LEAST_OVERLAP * len(item.question)
+                   and len(item.answer.intersection(text)) >= LEAST_OVERLAP * len(item.answer)}
+        assert passing <= {match["item_id"] for match in index.matches(" ".join(text))}
+
+
 def test_languages(spark):
     en, fr = "the house and the sea of the north ", "la maison et la mer dans le nord "
     page = lambda lang, text: f'<html lang="{lang}"><script>le la et</script><p>{text * 9}</p></html>'
