@@ -12,9 +12,11 @@ powers of two, which need no padding either.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -36,10 +38,12 @@ PIECES = "id long, start long, tokens binary, text_tokens long, sequence_id long
 
 @cache
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of ranks."""
+    """A byte-level BPE tokenizer from a file of ranks, with the added tokens of the JSON file of the same name beside it."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={token["content"]: token["id"] for token in added})
 
 
 class Piece(NamedTuple):
@@ -113,13 +117,14 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None, id_column: str = "
     in the sequence. Sequences are full, but for a few whose length is a power
     of two. Null texts count as empty and give END_ID alone; repeated rows are
     packed as often as they come; an empty table gives no rows. `tokenizer`
-    is a file of BPE ranks that all executors can open, by default one in the
-    folder TOKENIZER_DIR.
+    is a file of BPE ranks that all executors can open, with its JSON file
+    beside it, by default one in the folder TOKENIZER_DIR. An added token that
+    stands literally in a text gets its own number.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = load_tokenizer(path).encode_ordinary, Packer(window, open_windows)
+        encode, packer = partial(load_tokenizer(path).encode, allowed_special="all"), Packer(window, open_windows)
         first = TaskContext.get().partitionId() << 32
 
         def windows() -> Iterator[tuple[int | None, list[Piece]]]:

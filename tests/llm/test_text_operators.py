@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from hourcast.llm.decontamination import LEAST_OVERLAP, BenchmarkIndex, drop_contaminated, find_leaks
 from hourcast.llm.language_id import identify_languages
@@ -73,6 +74,18 @@ def test_secrets_of_any_length_after_any_separator(spark):
         0: [token], 1: [token[:40]], 2: [token[:32]], 3: [token[:128] + "7"]}
 
 
+def test_added_tokens_get_their_own_number(spark):
+    # Made-up texts that hold the vocabulary's added token literally.
+    end = "<|endoftext|>"
+    texts = [f"one {end} two", end, f"a  {end}{end}\n b <|endoftext|", f"don't  {end}  stop é 北京 12345 \n\n x"]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        pieces = sorted((r.start, bytes(r.tokens)) for r in rows if r.doc_id == i)
+        ids = np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist()
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, END_ID] and 50256 in ids
+
+
 def test_packing_is_an_exact_round_trip(docs):
     rows = pack_texts(docs, window=256, open_windows=4).collect()
     encode = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
