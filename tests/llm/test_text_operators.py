@@ -53,6 +53,20 @@ def test_licenses(docs):
     assert all(r.labels == "" and r.score == 0 for i, r in rows.items() if i < len(TEXTS) - 1)
 
 
+def test_notices_count_across_line_breaks_but_not_across_a_text(spark):
+    # Made-up texts around the wording of licence notices.
+    mit = """# Permission is hereby granted, free of charge, to any person
+# obtaining a copy of this software and associated
+# documentation files (the "Software"), to deal in it"""
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the\n"
+           "following conditions are met:")
+    far = " ".join(f"{word} " + "filler " * 30 for word in "released under the mit license".split())
+    texts = [mit, *("word " * n + bsd + " end" * n for n in (0, 30, 47, 48, 90, 1000)), far, "released\nunder the\nMIT\nlicense", "", None]
+    rows = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == ["mit", *["bsd"] * 6, "", "mit", "", ""]
+    assert all(n - 30 <= rows[i].notices[0].word <= n for i, n in enumerate((0, 30, 47, 48, 90, 1000), 1))
+
+
 def test_personal_data(docs):
     found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in find_personal_data(docs).collect()}
     at = next(i for i, t in enumerate(TEXTS) if t and t.startswith("Mail"))
