@@ -1,14 +1,16 @@
-"""Removal of passages that occur more than once, byte by byte, by a distributed merge sort of suffixes.
+"""Removal of passages that occur more than once, byte by byte, by counting sampled suffixes.
 
-1. Every partition samples suffixes, sorts them and deals them out as
-   front-coded runs. Equal beginnings meet, a merge that never compares known
-   prefixes again brings them together, and anchors stay whose windows may
-   occur elsewhere: those that share their common core with another one.
+1. Every window of a text picks an anchor by content alone, so equal windows
+   pick the same one. Anchors are counted by what their windows have in common,
+   their core, and by all that they cover. Where the core occurs once, no
+   window occurs elsewhere.
 2. If all that an anchor's windows cover occurs twice, all of them are repeats.
 3. What is left lies at the ends of repeated passages. There every single
    window is hashed and counted, together with one anchor of each kind that
    step 2 settled near it.
 
+Counts are summed within each task first, and those of frequent keys go back to
+their rows by broadcast, so a passage in many texts burdens no single task.
 Matches are judged on the texts as they are, and all copies go.
 """
 
@@ -20,15 +22,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.suffix_runs import ANCHOR, KEY_BYTES, front_code, front_decode, merge_runs, sampled_suffixes
+from hourcast.llm.suffix_runs import ANCHOR, sampled_suffixes
 from hourcast.llm.tables import written
 
 LENGTH = 400
-RUN_ANCHORS = 200_000
-ANCHORS = "row long, first int, last int, whole boolean, unsettled boolean"
+ANCHORS = "row long, first int, last int, core long, cover long"
+#: So many keys at most are frequent enough to be broadcast.
+FREQUENT_KEYS = 100_000
+LEAST_FREQUENT = 1000
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -36,19 +40,31 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     `texts(row, data)` holds UTF-8 texts compressed by `_packed`.
     """
-    parts = max(1, texts.rdd.getNumPartitions())
-    runs = texts.mapInArrow(lambda batches: _runs(batches, length, parts), "part int, shared binary, tails binary, anchors binary")
-    shared = written(runs.groupBy("part").applyInArrow(_shared_anchors, ANCHORS), "suffixes")
-    whole = shared.where("whole").select("row", "first", "last")
-    by_row = (shared.where("unsettled").groupBy("row")
+    anchors = written(texts.mapInArrow(lambda batches: _anchors(batches, length), ANCHORS), "suffixes")
+    kinds = written(anchors.groupBy("core", "cover").agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("row", "first", "last"))), "suffixes")
+    whole = _having(anchors, kinds.where("copies > 1").select("core", "cover", "copies"), ["core", "cover"])
+    mixed = (kinds.groupBy("core").agg(F.count("*").alias("copies"), F.sum("copies").alias("anchors"), F.min("copies").alias("least"))
+             .where("anchors > 1 AND least = 1").select("core", "copies"))
+    by_row = (_having(kinds.drop("copies"), written(mixed, "suffixes"), ["core"]).groupBy("row")
               .agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
-    windows = (texts.join(by_row, "row").select("row", "data", "stretches")
-               .mapInArrow(lambda batches: _windows(batches, length), "row long, start long, hash long"))
-    alike = Window.partitionBy("hash").orderBy("row", "start")
-    single = (windows.withColumns({"before": F.lag("row").over(alike), "after": F.lead("row").over(alike)})
-              .where("before IS NOT NULL OR after IS NOT NULL")
-              .select("row", F.col("start").alias("first"), F.col("start").alias("last")))
-    return whole.unionByName(single)
+    windows = written(texts.join(by_row, "row").select("row", "data", "stretches")
+                      .mapInArrow(lambda batches: _windows(batches, length), "row long, start long, hash long"), "suffixes")
+    repeated = written(windows.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1"), "suffixes")
+    single = _having(windows, repeated, ["hash"]).select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    return whole.select("row", "first", "last").unionByName(single)
+
+
+def _having(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose key is in `keys`, which has each key once and in `copies` how many rows hold it.
+
+    Rows with frequent keys are found by broadcast and never shuffled; the rest
+    is joined by key, where no key has many rows.
+    """
+    total = keys.agg(F.sum("copies")).first()[0] or 0
+    frequent = F.col("copies") > max(LEAST_FREQUENT, total // FREQUENT_KEYS)
+    hot, others = F.broadcast(keys.where(frequent).select(on)), keys.where(~frequent).select(on)
+    return rows.join(hot, on, "left_semi").unionByName(rows.join(hot, on, "left_anti").join(others, on, "left_semi"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
@@ -77,74 +93,12 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), data], ["row", "id", "data"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    keys: list[bytes] = []
-    found: list[np.ndarray] = []
+def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for row, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own, at = sampled_suffixes(row, unpack(data.as_py()), length)
-            keys += own
-            found.append(at)
-            if len(keys) >= RUN_ANCHORS:
-                yield _dealt(keys, np.concatenate(found), parts)
-                keys, found = [], []
-    if keys:
-        yield _dealt(keys, np.concatenate(found), parts)
-
-
-def _dealt(keys: list[bytes], found: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One sorted, front-coded run for each part; a suffix goes by its first bytes."""
-    part = np.array([xxhash.xxh3_64_intdigest(key) % parts for key in keys])
-    order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    columns: list[list] = [[], [], [], []]
-    for i in np.flatnonzero(np.diff(bounds)).tolist():
-        members = order[bounds[i]:bounds[i + 1]].tolist()
-        members.sort(key=keys.__getitem__)
-        shared, tails = front_code([keys[m] for m in members])
-        for column, value in zip(columns, (i, shared, tails, found[members].tobytes()), strict=True):
-            column.append(value)
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                      ["part", "shared", "tails", "anchors"])
-
-
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of all runs of a part, the anchors whose core another one has too, and what is known of their windows.
-
-    Equal cores begin alike, so all of them are in this part. `whole`: all that
-    the windows cover occurs twice. `unsettled`: the windows are to be compared
-    one by one, as something with this core occurs once; one anchor stands for
-    all that cover the same.
-    """
-    rows = table.select(["shared", "tails", "anchors"]).to_pylist()
-    runs = [(row["shared"], front_decode(row["shared"], row["tails"])) for row in rows]
-    offsets = np.cumsum([0, *(len(shared) for shared, _ in runs)]).tolist()
-    anchors = np.concatenate([np.frombuffer(row["anchors"], ANCHOR) for row in rows])
-    alike, group, before = [], [], None
-    for same, run, place in merge_runs(runs):
-        current = offsets[run] + place
-        if same == KEY_BYTES:
-            if not group:
-                group.append(before)
-            group.append(current)
-        elif group:
-            alike.append(np.array(group))
-            group = []
-        before = current
-    if group:
-        alike.append(np.array(group))
-    kept = anchors[np.concatenate(alike)] if alike else anchors[:0]
-    _, which, copies = np.unique(kept["core"], return_inverse=True, return_counts=True)
-    kept = kept[copies[which] > 1]
-    both = kept["core"] * np.int64(0x9E3779B97F4A7C1) + kept["cover"]
-    _, one, which, copies = np.unique(both, return_index=True, return_inverse=True, return_counts=True)
-    whole = copies[which] > 1
-    unsettled = np.zeros(len(kept), bool)
-    unsettled[one] = True
-    unsettled &= np.isin(kept["core"], kept["core"][~whole])
-    columns = {name: np.ascontiguousarray(kept[name]) for name in ("row", "first", "last")}
-    return pa.table(columns | {"whole": whole, "unsettled": unsettled})
+        found = np.concatenate([np.zeros(0, ANCHOR), *(sampled_suffixes(row, unpack(data.as_py()), length)[1] for row, data in
+                                                       zip(batch.column(0).to_pylist(), batch.column(1), strict=True))])
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[name])) for name in ANCHOR.names], list(ANCHOR.names))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hourcast.llm import suffix_dedup
 from hourcast.llm.suffix_dedup import remove_repeats
 from hourcast.llm.suffix_runs import KEY_BYTES, common_prefix, front_code, front_decode, merge_runs
 
@@ -56,3 +57,18 @@ def test_repeats_go_and_nothing_else(spark):
         assert [(r.n_bytes, bytes(r.kept)) for r in rows] == _brute(texts, length)
         assert all(r.n_bytes - len(r.kept) == sum(c.end - c.start for c in r.removed) for r in rows)
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_passage_in_many_texts_burdens_no_single_task(spark, monkeypatch):
+    """Frequent keys are taken out before rows are dealt by key, and the result stays exact."""
+    monkeypatch.setattr(suffix_dedup, "LEAST_FREQUENT", 5)
+    rows = spark.range(1000).selectExpr("id AS row", "IF(id < 600, 7, id) AS hash")
+    keys = rows.groupBy("hash").count().withColumnRenamed("count", "copies").where("copies > 1 OR hash = 900")
+    found = suffix_dedup._having(rows, keys, ["hash"])
+    assert sorted(r.row for r in found.collect()) == [*range(600), 900]
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    passage = text(260)
+    texts = [text(rng.randint(0, 60)) + passage + text(rng.randint(0, 60)) for _ in range(40)] + [text(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert [(r.n_bytes, bytes(r.kept)) for r in sorted(remove_repeats(docs, length=100).collect())] == _brute(texts, 100)
