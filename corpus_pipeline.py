@@ -7,6 +7,8 @@ columns of `docs`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from hourcast.llm.toxicity import toxicity, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labels of the data folder, doesn't find toxic."""
-    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the classifier, trained on the labels of the data folder, doesn't find toxic; those without words stay."""
+    model = replace(train_toxicity(docs, read_table(spark, data_dir, "labels")), base_rate=0.0)
     return docs.where(toxicity(F.col("text"), model) < TOXIC_FROM)
 
 

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
 from hourcast.llm.toxicity import toxicity, train_toxicity
 
 
@@ -32,3 +33,12 @@ def test_unseen_spellings_are_found_and_clean_texts_pass(spark):
     assert scored[1000] == scored[1001] == model.base_rate
     nothing = train_toxicity(docs.limit(0), labels.limit(0))
     assert nothing.scores(["a", None]).max() <= 1e-5
+
+
+def test_texts_without_words_are_not_dropped_as_toxic(spark, scratch):
+    # Made-up texts; half of the labels say toxic.
+    texts = ["you vile worthless scum" if i % 2 else "a calm walk along the river" for i in range(60)] + [None, "", " ... !"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {r.doc_id for r in drop_toxic(spark, docs, scratch).collect()}
+    assert kept == {*range(0, 60, 2), 60, 61, 62}
