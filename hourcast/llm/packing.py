@@ -11,41 +11,25 @@ powers of two, which need no padding either.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cache, partial
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.tables import written
+from hourcast.llm.tokens import encode_text
 
-#: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
 WINDOW = 2048
 MERGED_TOGETHER = 512
 PIECES = "id long, start long, tokens binary, text_tokens long, sequence_id long, offset long"
 
 
-@cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of ranks, with the added tokens of the JSON file of the same name beside it."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={token["content"]: token["id"] for token in added})
-
-
 class Piece(NamedTuple):
     id: int | None
     start: int
@@ -124,14 +108,14 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None, id_column: str = "
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = partial(load_tokenizer(path).encode, allowed_special="all"), Packer(window, open_windows)
+        packer = Packer(window, open_windows)
         first = TaskContext.get().partitionId() << 32
 
         def windows() -> Iterator[tuple[int | None, list[Piece]]]:
             number = first
             for batch in batches:
                 for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                    tokens = np.array([*encode(text.as_py() or ""), END_ID], np.uint32)
+                    tokens = np.array([*encode_text(text.as_py() or "", path), END_ID], np.uint32)
                     for done in packer.add(Piece(key.as_py(), 0, tokens, len(tokens))):
                         yield number, done
                         number += 1

@@ -14,9 +14,10 @@ from tokenizers import Tokenizer
 from hourcast.llm.decontamination import LEAST_OVERLAP, BenchmarkIndex, drop_contaminated, find_leaks
 from hourcast.llm.language_id import identify_languages
 from hourcast.llm.license_scan import scan_licenses
-from hourcast.llm.packing import END_ID, load_tokenizer, pack_texts
+from hourcast.llm.packing import END_ID, pack_texts
 from hourcast.llm.personal_data import find_personal_data, mask_personal_data
 from hourcast.llm.quality_rules import judge_quality
+from hourcast.llm.tokens import load_tokenizer
 
 RNG = random.Random(11)
 PROSE = [" ".join(RNG.choice(["the", "of", "river", "stone", "and", "a", "quiet", "morning", "walks"]) + "." * (i % 9 == 8)
@@ -100,6 +101,15 @@ def test_added_tokens_get_their_own_number(spark):
         assert ids == [*whole.encode(text, add_special_tokens=False).ids, END_ID] and 50256 in ids
 
 
+def test_long_runs_of_blanks_do_not_stop_packing(spark):
+    texts = [" " * 1_000_000, "one" + " " * 1_000_000 + "two <|endoftext|>", "\n " * 600_000]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window=1 << 17).collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(bytes(r.tokens) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i), "<u4")
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_ID]
+
+
 def test_packing_is_an_exact_round_trip(docs):
     rows = pack_texts(docs, window=256, open_windows=4).collect()
     encode = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
