@@ -10,7 +10,9 @@ from hourcast.llm.language_id import identify_languages
 from hourcast.llm.license_scan import scan_licenses
 from hourcast.llm.packing import pack_texts
 from hourcast.llm.personal_data import KINDS, find_personal_data
+from hourcast.llm.phrases import collocations
 from hourcast.llm.quality_rules import judge_quality
+from hourcast.llm.ranked_search import rank_texts
 from hourcast.llm.simhash_dedup import near_duplicates
 from hourcast.llm.suffix_dedup import remove_repeats
 from hourcast.llm.tables import read_table
@@ -85,3 +87,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest id."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return rank_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together more often than chance."""
+    return collocations(read_table(spark, data_dir, "documents"))
