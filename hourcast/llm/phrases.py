@@ -9,9 +9,9 @@ ends before an edge gets its full length.
 A node whose whole flow passes through one edge, in or out, is merged with it:
 such a phrase never stands without the longer one. What is left is scored.
 
-Words below the least count can't be part of a phrase, so pieces are cut there
-too. A bitmap of fixed size tells which words are frequent; a rare one that it
-lets through costs time, not correctness.
+Words below the least count can't be part of a phrase, nor can pairs of
+neighbours, so pieces are cut there too. Bitmaps of fixed size tell which ones
+are frequent; a rare one that they let through costs time, not correctness.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +55,9 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST_COUNT, la
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
     words = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, lambda lang, words: words), COUNTS)), "phrases")
     frequent = words.where(F.col("count") >= least)
-    phrases = _phrase_counts(texts, _bitmap(frequent), least)
+    common_words = _bitmap(frequent.select((F.crc32(F.concat("lang", "phrase")) % (BITMAP * BITMAPS)).alias("bit")))
+    pairs = _summed(texts.mapInArrow(lambda batches: _pairs(batches, common_words), "bit long, count long"))
+    phrases = _phrase_counts(texts, common_words, _bitmap(pairs.where(F.col("count") >= least)), least)
     return _best(_scored(_standing_alone(phrases), phrases.drop("words").unionByName(frequent), words), best)
 
 
@@ -61,18 +65,16 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*(c for c in counts.columns if c != "count")).agg(F.sum("count").alias("count"))
 
 
-def _bitmap(words: DataFrame) -> bytes:
-    """Bits at the checksums of the words with their language; 4 MB, however many words there are."""
-    bit = F.crc32(F.concat("lang", "phrase")) % (BITMAP * BITMAPS)
-    rows = (words.groupBy((bit / BITMAP).cast("int").alias("part"))
-            .agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits")).collect())
-    parts = {row.part: bytes(row.bits) for row in rows}
+def _bitmap(bits: DataFrame) -> bytes:
+    """The bits whose numbers are in column `bit`, in 4 MB, however many there are."""
+    rows = bits.groupBy((F.col("bit") / BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP).alias("bits"))
+    parts = {row.part: bytes(row.bits) for row in rows.collect()}
     return b"".join(parts.get(i, bytes(BITMAP // 8)) for i in range(BITMAPS))
 
 
-def _phrase_counts(texts: DataFrame, frequent: bytes, least: int) -> DataFrame:
+def _phrase_counts(texts: DataFrame, common_words: bytes, common_pairs: bytes, least: int) -> DataFrame:
     """(lang, phrase, words, count) of all phrases of two words or more that occur at least `least` times."""
-    edges = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, _edges(frequent)), COUNTS)
+    edges = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, _edges(common_words, common_pairs)), COUNTS)
                             .withColumn("words", F.size(F.split("phrase", " ")))), "phrases")
     flow = edges.where(F.col("words") == LONGEST)
     levels = [flow]
@@ -83,17 +85,29 @@ def _phrase_counts(texts: DataFrame, frequent: bytes, least: int) -> DataFrame:
     return written(reduce(DataFrame.unionByName, (level.where(F.col("count") >= least) for level in levels)), "phrases")
 
 
-def _counted(batches: Iterator[pa.RecordBatch], of: Callable[[bytes, list[bytes]], list[bytes]]) -> Iterator[pa.RecordBatch]:
-    """How often a task finds what `of(language, words)` gives for each piece of its texts."""
-    held: defaultdict[bytes, Counter[bytes]] = defaultdict(Counter)
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The language and the words of each piece."""
     for batch in batches:
         for lang, text in zip(*batch.columns, strict=True):
             lang = lang.as_py().encode("utf-8")
             for piece in text.as_py().encode("utf-8").translate(PIECES).split(b"\n"):
-                held[lang].update(of(lang, piece.split()))
-            if sum(map(len, held.values())) >= HELD:
+                yield lang, piece.split()
+
+
+def _counted(batches: Iterator[pa.RecordBatch], of: Callable[[bytes, list[bytes]], list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """How often a task finds what `of(language, words)` gives for each piece of its texts."""
+    held: defaultdict[bytes, Counter[bytes]] = defaultdict(Counter)
+    room = HELD
+    for lang, words in _pieces(batches):
+        found = of(lang, words)
+        held[lang].update(found)
+        room -= len(found)
+        if room <= 0:
+            room = HELD - sum(map(len, held.values()))
+            if room < HELD // 10:
                 yield from _count_rows(held)
                 held.clear()
+                room = HELD
     yield from _count_rows(held)
 
 
@@ -104,27 +118,67 @@ def _count_rows(held: dict[bytes, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
                                           pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "count"])
 
 
-def _edges(frequent: bytes) -> Callable[[bytes, list[bytes]], list[bytes]]:
-    """The longest phrase from each place of a piece, within stretches of frequent words, one word alone left out."""
-    known: dict[tuple[bytes, bytes], bool] = {}
+def _pairs(batches: Iterator[pa.RecordBatch], common_words: bytes) -> Iterator[pa.RecordBatch]:
+    """How often the checksums of neighbouring frequent words come up in a task."""
+    common, held = _Common(common_words), []
+    for lang, words in _pieces(batches):
+        for stretch in common.stretches(lang, words):
+            held += common.pairs(lang, stretch)
+        if len(held) >= 4 * HELD:
+            yield _pair_rows(held)
+            held = []
+    yield _pair_rows(held)
+
 
-    def is_frequent(lang: bytes, word: bytes) -> bool:
-        if len(known) >= HELD:
-            known.clear()
-        bit = crc32(word, crc32(lang)) % (8 * len(frequent))
-        known[lang, word] = found = bool(frequent[bit >> 3] >> (bit & 7) & 1)
+def _pair_rows(pairs: list[int]) -> pa.RecordBatch:
+    bits, counts = np.unique(np.array(pairs, np.int64), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts)], ["bit", "count"])
+
+
+class _Common:
+    """Which words of a language are frequent, by a bitmap of their checksums."""
+
+    def __init__(self, bitmap: bytes):
+        self.bitmap, self.bits = bitmap, 8 * len(bitmap)
+        self.known: defaultdict[bytes, dict[bytes, int]] = defaultdict(dict)  # checksum of a frequent word, or 0
+
+    def _checksum(self, lang: bytes, word: bytes) -> int:
+        if len(self.known[lang]) >= HELD:
+            self.known[lang].clear()
+        checksum = crc32(word, crc32(lang))
+        bit = checksum % self.bits
+        self.known[lang][word] = found = crc32(b" ", checksum) or 1 if self.bitmap[bit >> 3] >> (bit & 7) & 1 else 0
         return found
 
+    def stretches(self, lang: bytes, words: list[bytes]) -> Iterator[list[bytes]]:
+        """The words in stretches of two or more without a rare one."""
+        known, start = self.known[lang], 0
+        for end, word in enumerate(words):
+            if not (known[word] if word in known else self._checksum(lang, word)):
+                if end - start > 1:
+                    yield words[start:end]
+                start = end + 1
+        if len(words) - start > 1:
+            yield words[start:]
+
+    def pairs(self, lang: bytes, stretch: list[bytes]) -> list[int]:
+        """The bit of each word with the next one."""
+        known, bits = self.known[lang], self.bits
+        return [crc32(after, known.get(word) or self._checksum(lang, word)) % bits for word, after in pairwise(stretch)]
+
+
+def _edges(common_words: bytes, common_pairs: bytes) -> Callable[[bytes, list[bytes]], list[bytes]]:
+    """The longest phrase from each place of a piece, within stretches where each word and each pair is frequent."""
+    common = _Common(common_words)
+
     def edges(lang: bytes, words: list[bytes]) -> list[bytes]:
         found: list[bytes] = []
-        start = 0
-        for end in range(len(words) + 1):
-            if end < len(words):
-                kept = known.get((lang, words[end]))
-                if kept or kept is None and is_frequent(lang, words[end]):
-                    continue
-            found += [b" ".join(words[i:min(i + LONGEST, end)]) for i in range(start, end - 1)]
-            start = end + 1
+        for stretch in common.stretches(lang, words):
+            start = 0
+            for end, bit in enumerate([*common.pairs(lang, stretch), None], 1):
+                if bit is None or not common_pairs[bit >> 3] >> (bit & 7) & 1:
+                    found += [b" ".join(stretch[i:min(i + LONGEST, end)]) for i in range(start, end - 1)]
+                    start = end
         return found
 
     return edges

@@ -57,7 +57,7 @@ def test_a_task_passes_its_counts_on_in_parts(monkeypatch):
     monkeypatch.setattr(phrases, "HELD", 5)
     texts = ["a b c d e f. g", "a b c, a b", "", "h i j k l m n o p"]
     batches = [pa.RecordBatch.from_pydict({"lang": ["x", "y"], "text": texts[i:i + 2]}) for i in (0, 2)]
-    parts = list(phrases._counted(batches, phrases._edges(b"\xff" * 8)))
+    parts = list(phrases._counted(batches, phrases._edges(b"\xff" * 8, b"\xff" * 8)))
     assert len(parts) > 2
     total = Counter()
     for row in pa.Table.from_batches(parts).to_pylist():
