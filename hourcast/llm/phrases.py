@@ -37,6 +37,8 @@ BITMAP = 32_768  # bits that Spark keeps in one bitmap
 BITMAPS = 1024
 #: A task adds up so many different phrases before it passes them on.
 HELD = 300_000
+#: A task remembers for so many words of a language whether they are frequent.
+KNOWN = 50_000
 COUNTS = "lang string, phrase string, count long"
 
 
@@ -143,7 +145,7 @@ class _Common:
         self.known: defaultdict[bytes, dict[bytes, int]] = defaultdict(dict)  # checksum of a frequent word, or 0
 
     def _checksum(self, lang: bytes, word: bytes) -> int:
-        if len(self.known[lang]) >= HELD:
+        if len(self.known[lang]) >= KNOWN:
             self.known[lang].clear()
         checksum = crc32(word, crc32(lang))
         bit = checksum % self.bits
