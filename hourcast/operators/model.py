@@ -8,9 +8,10 @@ model metadata (nine importances, nine tuning results) reaches the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -278,6 +279,38 @@ def cross_validate(rows: DataFrame, trees=TUNE_TREES, depths=TUNE_DEPTHS,
     return df.withColumn("rank", F.rank().over(Window.orderBy("mean_rmse")).cast("int"))
 
 
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("train_rows", T.LongType()), T.StructField("test_rows", T.LongType()),
+    T.StructField("rmse", T.DoubleType()), T.StructField("baseline_rmse", T.DoubleType())])
+
+
+def backtest(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, parallelism: int = 4) -> DataFrame:
+    """How well each year is forecast by a forest fitted on all rows before it.
+
+    One row per year of ``rows`` but the earliest: the sizes of both parts, the
+    forest's RMSE, and that of always predicting the mean of the training
+    rows. ``parallelism`` forests are fitted at a time. The rows are bounded
+    by the calendar, and only the year's figures reach the driver.
+    """
+    spark = rows.sparkSession
+    kept = (rows.withColumn("year", F.year("day")).where(F.col("year").isNotNull())
+            .repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def test_year(year: int) -> tuple[int, int, int, float, float]:
+        earlier = kept.where(F.col("year") < year)
+        known = earlier.agg(F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("mean")).first()
+        tested = holdout_rmse(fit_count_model(earlier, num_trees, max_depth), kept.where(F.col("year") == year), known.mean).first()
+        return year, known.rows, tested.test_rows, tested.rmse, tested.baseline_rmse
+
+    try:
+        years = sorted(r.year for r in kept.select("year").distinct().collect())[1:]
+        with ThreadPoolExecutor(parallelism) as pool:
+            results = list(pool.map(inheritable_thread_target(spark)(test_year), years))
+    finally:
+        kept.unpersist()
+    return spark.createDataFrame(results, BACKTEST_SCHEMA)
+
+
 @dataclass
 class ModelRun:
     """One fit of the forest and everything measured around it."""

@@ -152,9 +152,18 @@ def cross_validate_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cross_validate(inputs.model_rows(spark, data_dir))
 
 
+def backtest_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's error on each year, fitted on all earlier years."""
+    return M.backtest(inputs.model_rows(spark, data_dir))
+
+
 # Publishing ------------------------------------------------------------------
 
-def profile_cells(hourly: DataFrame, row_key: str = "ALL") -> DataFrame:
+# The one row of the profile table: the means over the whole city.
+PROFILE_KEY = "ALL"
+
+
+def profile_cells(hourly: DataFrame, row_key: str = PROFILE_KEY) -> DataFrame:
     """One ``count`` cell per hour with rows: the unrounded mean count."""
     prof = hourly_profile(hourly)
     return prof.select(F.lit(row_key).alias("row_key"), F.lit("count").alias("family"),
@@ -228,7 +237,7 @@ def publish(spark: SparkSession, tables: TableStore, existing: DataFrame, cells:
     return tables.read_snapshot("store")
 
 
-def _publish_now() -> dt.datetime:
+def publish_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
@@ -237,7 +246,7 @@ def publish_hourly_profile(spark: SparkSession, data_dir: str,
     """Publish the per-hour means into the store's ``profile`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_hourly_profile")
     cells = profile_cells(inputs.hourly(spark, data_dir)).checkpoint(eager=True)
-    when = _publish_now()
+    when = publish_time()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "profile",
             when, token=f"profile-{uuid.uuid4().hex}")
     return cells
@@ -248,7 +257,7 @@ def publish_feature_importances(spark: SparkSession, data_dir: str,
     """Publish the forest's importances into the store's ``importance`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_feature_importances")
     cells = importance_cells(feature_importances(spark, data_dir))
-    when = _publish_now()
+    when = publish_time()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "importance",
             when, token=f"importance-{uuid.uuid4().hex}")
     return cells
@@ -259,7 +268,7 @@ def publish_scenario_predictions(spark: SparkSession, data_dir: str,
     """Publish every scored scenario into the store's ``predictor`` table."""
     tables = tables if tables is not None else TableStore.fresh(spark, "publish_scenario_predictions")
     cells = prediction_cells(score_scenario_grid(spark, data_dir))
-    when = _publish_now()
+    when = publish_time()
     publish(spark, tables, inputs.store_state(spark, data_dir), cells, "predictor",
             when, token=f"predictor-{uuid.uuid4().hex}")
     return cells
@@ -275,6 +284,6 @@ def publish_model_run(spark: SparkSession, data_dir: str, tables: TableStore | N
         ingest_jobs.build_hourly_rollup(spark, data_dir, tables)
         train_model_stage(spark, data_dir, tables)
     cells = saved_run_cells(tables).checkpoint(eager=True)
-    publish(spark, tables, inputs.store_state(spark, data_dir), cells, None, _publish_now(),
+    publish(spark, tables, inputs.store_state(spark, data_dir), cells, None, publish_time(),
             token=f"run-{uuid.uuid4().hex}")
     return cells

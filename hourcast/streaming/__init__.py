@@ -14,7 +14,7 @@ from hourcast.plans import inputs
 from hourcast.sources.landed import table_path
 from hourcast.sources.tables import TableStore
 from hourcast.streaming.jobs import (CellStateStream, HourlyCountStream, IncidentIngestStream,
-                                     PredictionRequestStream, RequestStatusStream)
+                                     PredictionRequestStream, ProfileStream, RequestStatusStream)
 
 
 def any_layout(data_dir: str, name: str) -> str:
@@ -40,6 +40,15 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table()
 
 
+def stream_publish_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published mean incidents per hour, from the stream of landing incidents."""
+    job = ProfileStream(spark, any_layout(data_dir, "incident_reports"),
+                        TableStore.fresh(spark, "stream_publish_profile"),
+                        inputs.weather(spark, data_dir), inputs.store_state(spark, data_dir))
+    job.run_to_end()
+    return job.table()
+
+
 def stream_cell_state(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CellStateStream(spark, any_layout(data_dir, "cell_versions"),
                           TableStore.fresh(spark, "stream_cell_state"))

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.operators import ingest
+from hourcast.operators import ingest, rollup, store
 from hourcast.operators import requests as R
-from hourcast.operators import store
+from hourcast.operators.joins import join_small
+from hourcast.plans.model_jobs import PROFILE_KEY, publish, publish_time
 from hourcast.schemas import CELL_KEY
 from hourcast.sources.tables import TableStore
 from hourcast.streaming.common import landing_stream, run_to_end, upsert_snapshot
@@ -108,6 +109,60 @@ class HourlyCountStream(_Job):
         return self.tables.read_snapshot(self.name, schema=HOURLY_COUNT_SCHEMA)
 
 
+class ProfileStream(_Job):
+    """The mean incidents per hour of day, kept current in the serving store as incidents land.
+
+    A mean is a sum over hourly rows by their number, and both only grow. An
+    incident adds one to the sum for each weather row of its day, and the first
+    one of a day and hour adds an hourly row for each different weather row.
+    So the state is 24 sums and the days and hours seen, however many
+    incidents land, and an incident however late still moves its mean.
+
+    Each micro-batch upserts the cells of the hours it changed; a batch run
+    again after a failure finds its commit and changes nothing. The weather is
+    read once per start.
+    """
+
+    name = "profile"
+
+    def __init__(self, spark: SparkSession, source_path: str, tables: TableStore, weather: DataFrame,
+                 state: DataFrame, max_files_per_trigger: int | None = None):
+        super().__init__(spark, source_path, tables, max_files_per_trigger)
+        self.weather = weather
+        self.state = state
+
+    def writer(self):
+        if not self.tables.commits("store"):
+            self.tables.write_version(self.state, "store", token="before-profile-stream")
+        days = (rollup.weather_tuples(self.weather).groupBy("weather_day")
+                .agg(F.sum("copies").alias("pairs"), F.count(F.lit(1)).alias("tuples")).checkpoint(eager=True))
+        hours = (ingest.normalize_incidents(self.source("incident_reports")).where(F.col("crime_ts").isNotNull())
+                 .select(F.to_date("crime_ts").alias("day"), F.hour("crime_ts").alias("hour")))
+        weighted = join_small(hours, days, F.col("day") == F.col("weather_day"), "left", bound=days)
+        incidents = weighted.select("hour", F.coalesce("pairs", F.lit(1)).alias("incidents"), F.lit(0).cast("long").alias("rows"))
+        new_hours = (weighted.dropDuplicates(["day", "hour"])
+                     .select("hour", F.lit(0).cast("long").alias("incidents"), F.coalesce("tuples", F.lit(1)).alias("rows")))
+        sums = (incidents.unionByName(new_hours).groupBy("hour")
+                .agg(F.sum("incidents").alias("incidents"), F.sum("rows").alias("rows")))
+        return (sums.writeStream.outputMode("update")
+                .option("checkpointLocation", self.checkpoint).foreachBatch(self._publish))
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        cells = batch.select(F.lit(PROFILE_KEY).alias("row_key"), F.lit("count").alias("family"),
+                             F.col("hour").cast("string").alias("qualifier"),
+                             (F.col("incidents") / F.col("rows")).alias("value"))
+        publish(self.spark, self.tables, self.state, cells, "profile", publish_time(), token=f"profile-batch-{batch_id}")
+
+    def table(self) -> DataFrame:
+        """The cells that this stream has published."""
+        first = self.tables.commits("store")[0][0]
+        before = self.tables.read_snapshot("store", first).agg(F.max("seq")).first()[0] or 0
+        return (self.tables.read_snapshot("store")
+                .where((F.col("store_table") == "profile") & (F.col("row_key") == PROFILE_KEY)
+                       & (F.col("family") == "count") & (F.col("seq") > before))
+                .select("row_key", "family", "qualifier", "value"))
+
+
 STATE_SCHEMA = T.StructType([
     T.StructField("store_table", T.StringType()), T.StructField("row_key", T.StringType()),
     T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),

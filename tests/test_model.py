@@ -161,3 +161,17 @@ def test_incomplete_rows_error_option(spark, scratch):
     assert M.complete_rows(featured).count() == 1
     with pytest.raises(M.IncompleteRowsError):
         M.complete_rows(featured, on_missing="error")
+
+
+def test_a_backtest_learns_from_earlier_years_only(spark):
+    """Each year has a level of its own, so a forest that saw the year itself would know it."""
+    days = [dt.date(year, 1 + k % 12, 1 + k % 28) for year in (2001, 2002, 2004) for k in range(60)]
+    rows = spark.createDataFrame([(d, k % 24, 1 + k % 7, d.month, 0, 1.0, 0.0, 0.0, 0.0, 0.0, {2001: 10, 2002: 20, 2004: 90}[d.year] + k % 3)
+                                  for k, d in enumerate(days)], "day date, hour int, day_of_week int, month int, is_weekend int, tmax double, "
+                                 "tmin double, prcp double, snow double, snwd double, crime_count long")
+    found = {r.year: r for r in M.backtest(rows, num_trees=5, max_depth=4).collect()}
+    assert {y: (r.train_rows, r.test_rows) for y, r in found.items()} == {2002: (60, 60), 2004: (120, 60)}
+    assert 8 < found[2002].rmse < 12 and 68 < found[2004].rmse < 82
+    labels = [r.crime_count for r in rows.where("year(day) = 2004").collect()]
+    assert found[2004].baseline_rmse == pytest.approx((sum((v - 16) ** 2 for v in labels) / 60) ** 0.5)
+    assert M.backtest(rows.limit(0)).collect() == []

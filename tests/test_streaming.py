@@ -7,11 +7,12 @@ import os
 import pyarrow.parquet as pq
 
 from hourcast import streaming
+from hourcast.operators import ingest, rollup
 from hourcast.operators import requests as R
-from hourcast.plans import inputs, serving
+from hourcast.plans import inputs, model_jobs, serving
 from hourcast.sources.tables import TableStore
 from hourcast.streaming.jobs import (CellStateStream, HourlyCountStream, IncidentIngestStream,
-                                     PredictionRequestStream, RequestStatusStream)
+                                     PredictionRequestStream, ProfileStream, RequestStatusStream)
 from pyspark.sql import functions as F
 
 
@@ -109,3 +110,27 @@ def test_request_streams_restart(spark, data_root, scratch):
     hourly = (answered.groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "status")
               .agg(F.count(F.lit(1)).alias("requests")))
     assert _same(status.table(), hourly)
+
+
+def test_profile_stream_restarts_and_late_incidents_move_the_means(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    landing = os.path.join(scratch, "landing")
+    # The latest records land first, so that most of the later ones change hours that were published.
+    parts = _land_in_chunks(f"{d}/incident_reports.parquet", landing, 6, [("landed_at", "descending")])
+    tables = TableStore(spark, os.path.join(scratch, "out"))
+    before = inputs.store_state(spark, d)
+    job = lambda files: ProfileStream(spark, landing, tables, inputs.weather(spark, d), before, max_files_per_trigger=files)
+    _write(parts[:2])
+    job(1).run_to_end()
+    incidents = spark.read.parquet(landing)
+    rolled = lambda raw: rollup.hourly_counts(ingest.normalize_incidents(raw), inputs.weather(spark, d))
+    assert _same(job(1).table(), model_jobs.profile_cells(rolled(incidents)))
+    _write(parts[2:])
+    job(3).run_to_end()
+    job(1).run_to_end()
+    expected = model_jobs.profile_cells(inputs.hourly(spark, d))
+    assert _same(job(1).table(), expected)
+    live = tables.read_snapshot("store")
+    others = lambda state: state.join(expected.selectExpr("'profile' AS store_table", "row_key", "family", "qualifier"),
+                                      ["store_table", "row_key", "family", "qualifier"], "left_anti")
+    assert _same(others(live), others(before).select(*live.columns))
