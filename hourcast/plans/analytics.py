@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.scenario import tmax_bin
-from hourcast.operators import breakdowns, profiles, rollup, scenarios, sketches, trends
+from hourcast.operators import breakdowns, hot_spots, level_shifts, profiles, rollup, scenarios, sketches, trends
 from hourcast.operators.ingest import case_corrections
 from hourcast.operators.model import assemble_model_features as _assemble
 from hourcast.operators.model import baseline_mean_rmse as _baseline
@@ -130,6 +130,16 @@ def geo_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.geo_cell_counts(inputs.incidents(spark, data_dir))
 
 
+def find_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the incidents in and around each map cell exceed the city's average."""
+    return hot_spots.find_hot_spots(geo_cell_counts(spark, data_dir))
+
+
+def district_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's history cut where its level of incidents changed lastingly."""
+    return level_shifts.district_level_shifts(inputs.incidents(spark, data_dir))
+
+
 def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of incidents that follow one of their type on the same block within 14 days."""
     return breakdowns.near_repeat_incidents(inputs.current_records(spark, data_dir))

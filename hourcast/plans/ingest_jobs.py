@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import ingest, rollup
 from hourcast.operators.joins import join_small
+from hourcast.operators.weather_repair import repair_weather
 from hourcast.plans import inputs
 from hourcast.sources import landed
 from hourcast.sources.tables import COMPACTED_THROUGH, TableStore
@@ -62,6 +63,12 @@ def enrich_incidents_with_weather(spark: SparkSession, data_dir: str,
     return store.create(enriched, "incidents_with_weather")
 
 
+def repair_weather_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One weather row for each day, short gaps filled, as table ``weather_repaired``; the landed weather stays."""
+    store = _store(spark, store, "repair_weather_history")
+    return store.create(repair_weather(inputs.weather(spark, data_dir)), "weather_repaired")
+
+
 @dataclass
 class QuarantineResult:
     accepted: DataFrame

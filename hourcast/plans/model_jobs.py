@@ -13,16 +13,17 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourcast.operators import forecast
+from hourcast.operators import count_ranges, forecast, model_checks, scenarios, store
 from hourcast.operators import model as M
 from hourcast.operators import requests as R
-from hourcast.operators import scenarios, store
-from hourcast.operators.profiles import hourly_profile
+from hourcast.operators.profiles import add_calendar_features, hourly_profile
 from hourcast.plans import ingest_jobs, inputs
+from hourcast.schemas import MEASURES
 from hourcast.sources import landed
 from hourcast.sources.tables import TableStore
 from hourcast.functions.timeparse import ntz_literal
@@ -34,15 +35,19 @@ def fitted(spark: SparkSession, data_dir: str, num_trees: int = M.NUM_TREES,
     return M.train(inputs.featured(spark, data_dir), num_trees, max_depth)
 
 
-RUN_SCHEMA = T.StructType([
-    T.StructField("total_rows", T.LongType()),
-    T.StructField("model_rows", T.LongType()),
-    T.StructField("train_rows", T.LongType()),
-    T.StructField("test_rows", T.LongType()),
-    T.StructField("rmse", T.DoubleType()),
+# What a run keeps about itself beside its model.
+FIGURES = T.StructType([
+    *(T.StructField(name, T.LongType()) for name in ("total_rows", "model_rows", "train_rows", "test_rows")),
+    *(T.StructField(name, T.DoubleType()) for name in ("train_mean", "train_min", "train_max", "rmse", "baseline_rmse")),
 ])
 
 
+def saved_run(spark: SparkSession, data_dir: str, tables: TableStore) -> M.ModelRun:
+    """The run that :func:`train_model_stage` left in ``tables``, to score the tables as they are now without fitting."""
+    return M.ModelRun(model=PipelineModel.load(tables.path("model")), featured=inputs.featured(spark, data_dir),
+                      **tables.read("training_run").first().asDict())
+
+
 @dataclass
 class ModelStageResult:
     run: M.ModelRun
@@ -54,7 +59,7 @@ class ModelStageResult:
 
 def train_model_stage(spark: SparkSession, data_dir: str,
                       tables: TableStore | None = None) -> ModelStageResult:
-    """Fit once; write ``model``, ``hourly_scored``, ``feature_importances`` and ``scored_grid``.
+    """Fit once; write ``model``, ``training_run``, ``hourly_scored``, ``feature_importances`` and ``scored_grid``.
 
     All are replaced on every run.
     """
@@ -67,8 +72,8 @@ def train_model_stage(spark: SparkSession, data_dir: str,
     importances = tables.overwrite(M.feature_importances(spark, run.model), "feature_importances")
     grid = tables.overwrite(M.score_grid(run.model, scenarios.build_scenario_grid(spark)),
                             "scored_grid")
-    summary = spark.createDataFrame(
-        [(run.total_rows, run.model_rows, run.train_rows, run.test_rows, run.rmse)], RUN_SCHEMA)
+    figures = tables.overwrite(spark.createDataFrame([tuple(getattr(run, f.name) for f in FIGURES)], FIGURES), "training_run")
+    summary = figures.select("total_rows", "model_rows", "train_rows", "test_rows", "rmse")
     return ModelStageResult(run, summary, scored, importances, grid)
 
 
@@ -152,6 +157,88 @@ def cross_validate_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cross_validate(inputs.model_rows(spark, data_dir))
 
 
+def _fitted_part(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Model rows, written once, as the training and the test part that a day and hour always belongs to."""
+    rows = rows.withColumn("split", M.md5_split_column()).checkpoint(eager=True)
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.where("split = 'train'").drop("split"), rows.where("split = 'test'").drop("split")
+
+
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest's error on unseen hours grows without each feature."""
+    train, test = _fitted_part(inputs.model_rows(spark, data_dir))
+    return model_checks.permutation_importances(M.fit_count_model(train), test)
+
+
+def predict_count_ranges(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Unseen hours with the range that four in five counts should fall into.
+
+    Replaces table ``week_ranges``, the ranges of the coming week's hours.
+    """
+    tables = tables or TableStore.fresh(spark, "predict_count_ranges")
+    train, test = _fitted_part(inputs.model_rows(spark, data_dir))
+    forest = count_ranges.fit_ranges(train)
+    week = M.complete_rows(add_calendar_features(forecast.coming_hours(landed.weather_forecast(spark, data_dir))))
+    tables.overwrite(forest.ranges(week).select("day", "hour", "low", "high"), "week_ranges")
+    return forest.ranges(test).select("day", "hour", *MEASURES, "crime_count", "low", "high")
+
+
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's error by how many days ahead the weather was forecast, on the days after the first forecast."""
+    forecasts = landed.weather_forecast(spark, data_dir)
+    start = forecasts.agg(F.to_date(F.min("issued_at"))).first()[0]
+    rows = inputs.model_rows(spark, data_dir).checkpoint(eager=True)
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    return model_checks.error_by_lead(M.fit_count_model(rows.where(F.col("day") <= F.lit(start))),
+                                      rows.where(F.col("day") > F.lit(start)), forecasts)
+
+
+def _save_live(tables: TableStore, model: PipelineModel, train_rows: int) -> None:
+    """Keep a model in a folder of its own and make it the live one; earlier ones stay for jobs that use them."""
+    path = tables.path(f"models/{uuid.uuid4().hex}")
+    model.save(path)
+    tables.write_version(tables.spark.createDataFrame([(path, train_rows)], "path string, train_rows long"), "live_model")
+
+
+def live_model(tables: TableStore) -> tuple[PipelineModel, int]:
+    """The live model, loaded, and the number of rows it was fitted on."""
+    live = tables.read_snapshot("live_model").first()
+    return PipelineModel.load(live.path), live.train_rows
+
+
+def promote_better_model(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Refit on all years before the latest one; the new forest goes live if it predicts that year better.
+
+    One row for the 'current' live model and one for the 'candidate'. Without
+    a live model in ``tables``, one is fitted on the years up to the last but
+    two. Replaces table ``scored_grid`` with the live model's predictions.
+    """
+    tables = tables or TableStore.fresh(spark, "promote_better_model")
+    rows = inputs.model_rows(spark, data_dir).withColumn("year", F.year("day")).checkpoint(eager=True)
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    latest = rows.agg(F.max("year")).first()[0]
+
+    def fit_before(year: int) -> tuple[PipelineModel, int]:
+        earlier = rows.where(F.col("year") < year)
+        size = earlier.count()
+        if not size:
+            raise ValueError(f"no model rows before {year} to fit a forest on")
+        return M.fit_count_model(earlier), size
+
+    if not tables.commits("live_model"):
+        _save_live(tables, *fit_before((latest or 0) - 1))
+    models = {"current": live_model(tables), "candidate": fit_before(latest)}
+    test = rows.where(F.col("year") == latest)
+    errors = {name: M.rmse(model.transform(test)) for name, (model, _) in models.items()}
+    better = errors["candidate"] < errors["current"]
+    if better:
+        _save_live(tables, *models["candidate"])
+    tables.overwrite(M.score_grid(live_model(tables)[0], scenarios.build_scenario_grid(spark)), "scored_grid")
+    size = test.count()
+    return spark.createDataFrame([(name, models[name][1], size, errors[name], (name == "candidate") == better) for name in models],
+                                 "model string, train_rows long, test_rows long, rmse double, live boolean")
+
+
 def backtest_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error on each year, fitted on all earlier years."""
     return M.backtest(inputs.model_rows(spark, data_dir))

@@ -40,6 +40,10 @@ def test_a_run_is_saved_forecast_from_and_published(spark, tiny_dir, scratch):
         assert (r.prediction is None) == any(m is None or m != m for m in measures)
         assert r.prediction is None or run.train_min <= r.prediction <= run.train_max
 
+    saved = model_jobs.saved_run(spark, tiny_dir, tables)
+    assert model_jobs.forecast_next_week(spark, tiny_dir, saved).exceptAll(spark.createDataFrame(week)).isEmpty()
+    assert (saved.train_max, saved.rmse, saved.total_rows) == (run.train_max, run.rmse, run.total_rows)
+
     cells = model_jobs.publish_model_run(spark, tiny_dir, tables)
     sizes = {r.store_table: r["count"] for r in cells.groupBy("store_table").count().collect()}
     assert sizes == {"profile": tables.read("hourly").where("hour IS NOT NULL").select("hour").distinct().count(),
