@@ -4,6 +4,9 @@ Sorting every suffix of a large corpus is out of reach, and not needed to find
 long repeats. Of all windows of `length` bytes, each picks one anchor among
 its first positions, by content alone, so equal windows pick the same one.
 Only the suffixes at anchors, some in a hundred positions, are sorted.
+
+A suffix stands in a run as a short key: checksums of its first part and of all
+that matters of it. Suffixes that begin alike share the beginning of their keys.
 """
 
 from __future__ import annotations
@@ -14,10 +17,9 @@ import numpy as np
 import xxhash
 
 GRAM = 8
-KEY_BYTES = 24
-#: An anchor: its row, the first and last start of the windows that picked it,
-#: a hash of what those windows have in common, and one of all they cover.
-ANCHOR = np.dtype([("row", "<i8"), ("first", "<i4"), ("last", "<i4"), ("core", "<i8"), ("cover", "<i8")])
+KEY_BYTES = 16
+#: What a merge says of a key: it occurs again, this one is the first, and its first half comes with other second halves.
+REPEATED, FIRST, MIXED = 1, 2, 4
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,16 +48,17 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return picked[first], first, np.append(first[1:], windows) - 1
 
 
-def sampled_suffixes(row: int, data: bytes, length: int) -> tuple[list[bytes], np.ndarray]:
-    """The first bytes of each anchor's suffix, and the anchors."""
+def sampled_suffixes(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of the windows that pick each anchor, and its key.
+
+    The key's first half is a checksum of what these windows have in common
+    at least, the core; the second half one of all that they cover.
+    """
     positions, first, last = anchors(data, length)
-    found = np.zeros(len(positions), ANCHOR)
-    found["row"], found["first"], found["last"] = row, first, last
-    core, digest = length - length // 2 + 1, xxhash.xxh3_64_intdigest
-    at, lo, hi = positions.tolist(), first.tolist(), last.tolist()
-    found["core"] = np.array([digest(data[a:a + core]) for a in at], np.uint64).view(np.int64)
-    found["cover"] = np.array([digest(data[a:b + length]) for a, b in zip(lo, hi, strict=True)], np.uint64).view(np.int64)
-    return [data[a:a + KEY_BYTES] for a in at], found
+    core, digest = length - length // 2 + 1, xxhash.xxh3_64_digest
+    keys = b"".join([digest(data[a:a + core]) + digest(data[i:j + length], 1)
+                     for a, i, j in zip(positions.tolist(), first.tolist(), last.tolist(), strict=True)])
+    return first, last, np.frombuffer(keys, f"S{KEY_BYTES}")
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -67,24 +70,25 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def front_code(strings: Sequence[bytes]) -> tuple[bytes, bytes]:
-    """Sorted strings of KEY_BYTES bytes as the lengths they share with the one before, and the rest of each."""
-    shared, tails, before = bytearray(), [], b""
-    for string in strings:
-        same = common_prefix(before, string)
-        shared.append(same)
-        tails.append(string[same:])
-        before = string
-    return bytes(shared), b"".join(tails)
-
-
-def front_decode(shared: bytes, tails: bytes) -> list[bytes]:
-    strings, before, at = [], b"", 0
-    for same in shared:
-        rest = KEY_BYTES - same
-        before = before[:same] + tails[at:at + rest]
-        at += rest
-        strings.append(before)
-    return strings
+    """Sorted strings of one length as the lengths they share with the one before, and the rest of each."""
+    if not len(strings):
+        return b"", b""
+    array = np.asarray(strings)
+    rows = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), -1)
+    differ = np.ones((len(rows), rows.shape[1] + 1), bool)
+    differ[1:, :-1] = rows[1:] != rows[:-1]
+    shared = differ.argmax(axis=1)
+    return shared.astype(np.uint8).tobytes(), rows[np.arange(rows.shape[1]) >= shared[:, None]].tobytes()
+
+
+def front_decode(shared: bytes, tails: bytes, width: int = KEY_BYTES) -> list[bytes]:
+    own = np.arange(width) >= np.frombuffer(shared, np.uint8)[:, None]
+    rows = np.zeros(own.shape, np.uint8)
+    rows[own] = np.frombuffer(tails, np.uint8)
+    # Each byte that a string shares stands in the last one before it that has its own.
+    source = np.maximum.accumulate(np.where(own, np.arange(len(own))[:, None], 0), axis=0)
+    data = np.take_along_axis(rows, source, axis=0).tobytes()
+    return [data[i:i + width] for i in range(0, len(data), width)]
 
 
 def merge_runs(runs: Sequence[tuple[bytes, Sequence[bytes]]]) -> Iterator[tuple[int, int, int]]:
@@ -128,3 +132,24 @@ def merge_runs(runs: Sequence[tuple[bytes, Sequence[bytes]]]) -> Iterator[tuple[
         while node:
             best, losers[node] = play(best, losers[node])
             node //= 2
+
+
+def judge_runs(runs: Sequence[tuple[bytes, bytes, np.ndarray]], width: int) -> list[np.ndarray]:
+    """Merge front-coded runs of different keys, and say of each key if it is REPEATED, FIRST or MIXED.
+
+    A run is (shared lengths, rests, whether the key occurs more than once in it).
+    """
+    merged = np.fromiter((x for row in merge_runs([(shared, front_decode(shared, tails, width)) for shared, tails, _ in runs])
+                          for x in row), np.int64).reshape(-1, 3)
+    same, run, place = merged.T
+    again = same == width
+    again[:1] = False
+    flags = FIRST * ~again | REPEATED * (again | np.append(again[1:], False)[:len(again)])
+    group = np.cumsum(same < width // 2)
+    mixed = np.bincount(group, (same >= width // 2) & ~again, minlength=len(group) + 2) > 0
+    flags |= MIXED * mixed[group]
+    starts = np.cumsum([0, *(len(shared) for shared, *_ in runs)])
+    result = np.zeros(starts[-1], np.uint8)
+    result[starts[run] + place] = flags
+    result |= REPEATED * np.concatenate([np.zeros(0, np.uint8), *(many for *_, many in runs)]).astype(np.uint8)
+    return np.split(result, starts[1:-1])

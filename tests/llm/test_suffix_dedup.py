@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourcast.llm import suffix_dedup
 from hourcast.llm.suffix_dedup import remove_repeats
-from hourcast.llm.suffix_runs import KEY_BYTES, common_prefix, front_code, front_decode, merge_runs
+from hourcast.llm.suffix_runs import (FIRST, KEY_BYTES, MIXED, REPEATED, common_prefix, front_code, front_decode, judge_runs,
+                                      merge_runs)
 
 KEYS = st.lists(st.text("ab", min_size=KEY_BYTES, max_size=KEY_BYTES).map(str.encode) | st.sampled_from(
     [b"a" * KEY_BYTES, b"b" * KEY_BYTES, b"a" * (KEY_BYTES - 1) + b"b"]), max_size=8).map(sorted)
@@ -59,16 +62,32 @@ def test_repeats_go_and_nothing_else(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
-def test_a_passage_in_many_texts_burdens_no_single_task(spark, monkeypatch):
-    """Frequent keys are taken out before rows are dealt by key, and the result stays exact."""
-    monkeypatch.setattr(suffix_dedup, "LEAST_FREQUENT", 5)
-    rows = spark.range(1000).selectExpr("id AS row", "IF(id < 600, 7, id) AS hash")
-    keys = rows.groupBy("hash").count().withColumnRenamed("count", "copies").where("copies > 1 OR hash = 900")
-    found = suffix_dedup._having(rows, keys, ["hash"])
-    assert sorted(r.row for r in found.collect()) == [*range(600), 900]
+def test_merged_runs_tell_which_keys_repeat_and_which_beginnings_go_on_differently():
+    rng = random.Random(1)
+    halves = [bytes([rng.randrange(3)] * 7 + [i]) for i in range(5)]
+    runs = [sorted({rng.choice(halves) + rng.choice(halves) for _ in range(rng.randint(0, 9))}) for _ in range(6)]
+    many = [np.array([rng.random() < 0.2 for _ in run], np.uint8) for run in runs]
+    found = judge_runs([(*front_code(run), m) for run, m in zip(runs, many, strict=True)], KEY_BYTES)
+    every = [key for run in runs for key in run]
+    firsts = []
+    for run, flags, twice in zip(runs, found, many, strict=True):
+        assert len(run) == len(flags)
+        for key, flag, again in zip(run, flags, twice, strict=True):
+            assert bool(flag & REPEATED) == (every.count(key) > 1 or bool(again))
+            assert bool(flag & MIXED) == (len({other for other in every if other[:8] == key[:8]}) > 1)
+            firsts += [key] * bool(flag & FIRST)
+    assert sorted(firsts) == sorted(set(every))
+
+
+def test_a_block_sends_a_shared_passage_once(spark):
+    """However many texts of a block hold a passage, its run has each key once, and the result stays exact."""
     rng = random.Random(8)
     text = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     passage = text(260)
     texts = [text(rng.randint(0, 60)) + passage + text(rng.randint(0, 60)) for _ in range(40)] + [text(300)]
+    data = [t.encode() for t in texts]
+    block = suffix_dedup._Block(list(map(len, data)), zstandard.compress(b"".join(data)), 100)
+    assert len(block.covers) == len(set(block.covers)) < 0.6 * len(block.text) and max(block.copies) > 20
+    assert len(block.cores) <= 2 * len({bytes(key[:8]) for key in block.cores})
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     assert [(r.n_bytes, bytes(r.kept)) for r in sorted(remove_repeats(docs, length=100).collect())] == _brute(texts, 100)
