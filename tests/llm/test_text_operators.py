@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -168,3 +169,26 @@ def test_languages(spark):
     assert all(got[i][0] == ("en" if i < 20 else "fr") for i in [*range(40), 50, 51])
     assert len(got) == len(rows) and all(0 < p <= 1.000001 for _, p in got.values())
     assert identify_languages(pages.limit(0)).count() == 0
+
+
+def test_a_language_of_few_pages_is_known_among_many(spark):
+    """Seventy made-up languages with words of their own; the last has four pages, two of them without a declaration."""
+    rng = random.Random(2)
+    names = [a + b for a in "abcdefg" for b in "hijklmnopq"]
+    words = {name: ["".join(rng.choice("aeioubdkmnrst") for _ in range(6)) for _ in range(30)] for name in names}
+    text = lambda name: " ".join(rng.choices(words[name], k=25))
+    pages = [(name, f'<html lang="{name}"><p>{text(name)}</p>') for name in names[:-1] for _ in range(12)]
+    pages += [(names[-1], f"<html{declared}><p>{text(names[-1])}</p>") for declared in (f" lang={names[-1]}", f' lang="{names[-1]}"', "", "")]
+    rows = [(i, f"http://site{i % 5}.example.com/{i}", html, "other") for i, (_, html) in enumerate(pages)]
+    table = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string, language string")
+    found = identify_languages(table).collect()
+    assert len(found) == len(rows) + 1 and all(r.language == pages[r.page_id][0] for r in found)
+
+
+def test_pages_that_open_much_and_close_nothing_take_no_time(spark):
+    started = time.monotonic()
+    bad = ["<!--" * 250_000, "<script>" * 100_000, "<" * 1_000_000, "<html " * 150_000, "<style" * 100_000 + "</styl"]
+    pages = spark.createDataFrame([(i, None, html) for i, html in enumerate([*bad, '<html lang="en">some words</html>'])],
+                                  "page_id long, url string, html string")
+    assert {r.language for r in identify_languages(pages).collect()} == {"en"}
+    assert time.monotonic() - started < 30
