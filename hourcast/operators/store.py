@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hourcast.operators.joins import fits_broadcast, join_small
+from hourcast.operators.joins import join_small
 from hourcast.schemas import CELL_KEY
 from hourcast.functions.timeparse import ntz_literal
 
@@ -150,48 +150,29 @@ def predictor_values(state: DataFrame) -> DataFrame:
             .select("row_key", F.col("value").alias("y_hat")))
 
 
-def value_intervals(log: DataFrame, cell_filter: Column) -> DataFrame:
-    """Per cell, the span of time each winning write was the live version.
+def values_as_of(events: DataFrame, log: DataFrame, time_col: str) -> DataFrame:
+    """Each event with ``op`` and ``value`` of the write to its ``row_key`` that was live at its time.
 
-    Returns (cell key columns, op, value, valid_from, valid_to): the write
-    that wins at any moment ``t`` with ``valid_from <= t < valid_to`` (an open
-    end for the last one). Writes at one time are settled by ``seq``.
-    """
-    per_time = (log.where(cell_filter)
-                .groupBy(*CELL_KEY, "version_ts")
-                .agg(F.max(F.struct("seq", "op", "value")).alias("w")))
-    order = Window.partitionBy(*CELL_KEY).orderBy("version_ts")
-    return per_time.select(
-        *CELL_KEY, "w.op", "w.value",
-        F.col("version_ts").alias("valid_from"),
-        F.lead("version_ts").over(order).alias("valid_to"))
-
-
-# Spread of a hot row key over tasks when the intervals are too big to send
-# to every executor.
-SALT_BUCKETS = 32
-
-
-def asof_lookup(events: DataFrame, intervals: DataFrame, time_col: str, salt_col: str,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Each event with the interval of its ``row_key`` that holds its time.
-
-    A left join: an event before the first write of its key, or whose key
-    was never written, gets NULL interval columns. Small interval tables are
-    broadcast after a size check. Otherwise both sides are salted: each
-    event takes one of ``salt_buckets`` buckets by a hash of ``salt_col`` and
-    every interval is copied to all buckets, so the events of a key asked for
-    very often are spread over many tasks.
+    ``log`` holds the writes of one cell per row key. A write at the very time
+    of the event counts; of several at one time, the greatest ``seq`` wins. Both
+    columns are NULL before the first write, and for keys never written.
+
+    Events and writes are put in one order for each key and hour, and the last
+    write is carried forward. What was live when an hour began comes from the
+    last writes of the hours before. So the rows grow with events plus writes,
+    never with their product, and a key asked for very often is spread by hour.
     """
-    iv = intervals.select(F.col("row_key").alias("_iv_key"), "op", "value", "valid_from", "valid_to")
-    t = F.col(time_col)
-    inside = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
-    if fits_broadcast(iv):
-        cond = (F.col("row_key") == F.col("_iv_key")) & inside
-        return events.join(F.broadcast(iv), cond, "left").drop("_iv_key")
-    salted_events = events.withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets)).cast("int"))
-    salted_iv = iv.withColumn("_iv_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    cond = ((F.col("row_key") == F.col("_iv_key")) & (F.col("_salt") == F.col("_iv_salt")) & inside)
-    return (salted_events.join(salted_iv, cond, "left")
-            .drop("_iv_key", "_salt", "_iv_salt"))
+    writes = log.groupBy("row_key", "version_ts").agg(F.max(F.struct("seq", "op", "value")).alias("w"))
+    write = F.struct("w.op", "w.value")
+    asked = events.select("row_key", F.col(time_col).alias("_at"), F.lit(1).alias("_order"), F.struct(*events.columns).alias("_event"))
+    both = asked.unionByName(writes.select("row_key", F.col("version_ts").alias("_at"), F.lit(0).alias("_order"), write.alias("_write")),
+                             allowMissingColumns=True)
+    hours = both.withColumns({"_day": F.to_date("_at"), "_hour": F.hour("_at")})
+    key = ["row_key", "_day", "_hour"]
+    in_hour = Window.partitionBy(*key).orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("row_key").orderBy("_day", "_hour").rowsBetween(Window.unboundedPreceding, -1)
+    last = hours.groupBy(*key).agg(F.max(F.when(F.col("_order") == 0, F.struct("_at", "_write"))).alias("_last"))
+    opening = last.select(*key, F.last("_last._write", ignorenulls=True).over(before).alias("_opening")).where("_opening IS NOT NULL")
+    live = F.coalesce("_live", "_opening")
+    return (hours.withColumn("_live", F.last("_write", ignorenulls=True).over(in_hour)).where(F.col("_order") == 1)
+            .join(opening, key, "left").select("_event.*", live["op"].alias("op"), live["value"].alias("value")))

@@ -16,6 +16,8 @@ sets off the JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,46 +195,50 @@ class CellStateStream(_Job):
         return self.tables.read_snapshot(self.name, schema=STATE_SCHEMA)
 
 
-def y_hat_intervals(cell_log: DataFrame) -> DataFrame:
-    """When each published prediction was live: per key, value and time span."""
-    is_y_hat = ((F.col("store_table") == "predictor") & (F.col("family") == "pred")
-                & (F.col("qualifier") == "y_hat"))
-    return store.value_intervals(cell_log, is_y_hat)
+ANSWER_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("row_key", T.StringType()), T.StructField("predicted_crime_count", T.DoubleType()),
+    T.StructField("status", T.StringType())])
 
 
 class PredictionRequestStream(_Job):
     """Answer each request once, with the prediction live at its arrival.
 
-    Retries are dropped by request_id (deduplication state), then each
-    request is looked up as of its ``requested_at`` in the intervals of the
-    published predictions. Answers are appended to ``responses`` through the
-    exactly-once file sink.
+    Retries are dropped by request_id (deduplication state). Each micro-batch
+    then looks its requests up in the log of cell writes as of their
+    ``requested_at``, and appends the answers to ``responses`` under its batch
+    number, so a batch run again adds nothing.
+
+    ``cell_log`` may be a function that reads the log. It is then read for
+    each micro-batch, and predictions published while the stream runs answer
+    the requests that follow them.
     """
 
     name = "responses"
 
     def __init__(self, spark: SparkSession, source_path: str, tables: TableStore,
-                 cell_log: DataFrame, max_files_per_trigger: int | None = None):
+                 cell_log: DataFrame | Callable[[], DataFrame], max_files_per_trigger: int | None = None):
         super().__init__(spark, source_path, tables, max_files_per_trigger)
-        self.cell_log = cell_log
+        self.read_log = cell_log if callable(cell_log) else lambda: cell_log
 
     def writer(self):
-        reqs = self.source("predict_requests")
-        typed = R.type_requests(reqs.dropDuplicates(["request_id"]))
-        # The static side is computed once per start, not in every micro-batch.
-        intervals = y_hat_intervals(self.cell_log).checkpoint(eager=True)
-        looked = store.asof_lookup(typed, intervals, "requested_at", "request_id")
-        found = F.col("op") == "put"
-        answers = looked.select(
+        requests = R.type_requests(self.source("predict_requests").dropDuplicates(["request_id"]))
+        return (requests.writeStream.outputMode("append")
+                .option("checkpointLocation", self.checkpoint).foreachBatch(self._answer))
+
+    def _answer(self, batch: DataFrame, batch_id: int) -> None:
+        requests = batch.select("request_id", "requested_at", "row_key", "valid")
+        asked = requests.select("row_key").distinct()
+        log = store.predictor_cells(self.read_log()).join(asked, "row_key", "left_semi")
+        found = F.coalesce(F.col("op") == "put", F.lit(False))
+        answers = store.values_as_of(requests, log, "requested_at").select(
             "request_id", "requested_at", "row_key",
             F.when(F.col("valid") & found, F.col("value")).alias("predicted_crime_count"),
-            R.status_of(F.col("valid"), F.coalesce(found, F.lit(False))).alias("status"))
-        return (answers.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", self.checkpoint)
-                .option("path", self.tables.path(self.name)))
+            R.status_of(F.col("valid"), found).alias("status"))
+        self.tables.write_version(answers, self.name, token=f"batch-{batch_id}")
 
     def table(self) -> DataFrame:
-        return self.tables.read(self.name)
+        return self.tables.read_appended(self.name, schema=ANSWER_SCHEMA)
 
 
 STATUS_COUNT_SCHEMA = T.StructType([

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,15 +166,24 @@ def test_asof_lookup_matches_brute_force(spark):
     events = spark.createDataFrame(
         [(i, "1_12_30_0_0_0", t + i * h - dt.timedelta(minutes=30)) for i in range(9)],
         "request_id long, row_key string, requested_at timestamp_ntz")
-    from hourcast.streaming.jobs import y_hat_intervals
-    for buckets in (1, 4):
-        iv = y_hat_intervals(log)
-        out = store.asof_lookup(events, iv, "requested_at", "request_id", salt_buckets=buckets)
-        got = {r.request_id: (r.op, r.value) for r in out.collect()}
-        expected = {0: (None, None), 1: ("put", 1.0), 2: ("put", 1.0), 3: ("put", 3.0),
-                    4: ("put", 3.0), 5: ("delete", None), 6: ("delete", None), 7: ("put", 6.0),
-                    8: ("put", 6.0)}
-        assert got == expected
+    got = {r.request_id: (r.op, r.value) for r in store.values_as_of(events, log, "requested_at").collect()}
+    assert got == {0: (None, None), 1: ("put", 1.0), 2: ("put", 1.0), 3: ("put", 3.0),
+                   4: ("put", 3.0), 5: ("delete", None), 6: ("delete", None), 7: ("put", 6.0), 8: ("put", 6.0)}
+
+
+def test_values_as_of_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    start = dt.datetime(2025, 3, 29, 22)  # some zones skip an hour in this night
+    moment = lambda: start + dt.timedelta(minutes=10 * rng.randint(0, 60))
+    writes = [(i, "predictor", rng.choice("abc"), "pred", "y_hat", float(i), moment(), rng.choice(["put", "put", "delete"])) for i in range(40)]
+    events = [(i, rng.choice(["a", "a", "b", "c", "d", None]), moment()) for i in range(300)]
+    log = spark.createDataFrame(writes + writes[:9], CELL_VERSIONS)
+    asked = spark.createDataFrame([*events, events[0]], "request_id long, row_key string, requested_at timestamp_ntz")
+    found = store.values_as_of(asked, log, "requested_at").collect()
+    assert len(found) == len(events) + 1
+    for r in found:
+        live = max(((w[6], w[0], w[7], w[5]) for w in writes if w[2] == r.row_key and w[6] <= r.requested_at), default=(None,) * 4)
+        assert (r.op, r.value) == live[2:]
 
 
 def test_prediction_rows_and_cells(spark):

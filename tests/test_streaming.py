@@ -134,3 +134,27 @@ def test_profile_stream_restarts_and_late_incidents_move_the_means(spark, data_r
     others = lambda state: state.join(expected.selectExpr("'profile' AS store_table", "row_key", "family", "qualifier"),
                                       ["store_table", "row_key", "family", "qualifier"], "left_anti")
     assert _same(others(live), others(before).select(*live.columns))
+
+
+def test_predictions_published_while_requests_stream_answer_the_later_ones(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    landing, log = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    requests = _land_in_chunks(f"{d}/predict_requests.parquet", landing, 2, "requested_at")
+    writes = _land_in_chunks(f"{d}/cell_versions.parquet", log, 2, "version_ts")
+    tables = TableStore(spark, os.path.join(scratch, "out"))
+    job = PredictionRequestStream(spark, landing, tables, lambda: spark.read.parquet(log))
+    _write(requests[:1] + writes[:1])
+    query = job.writer().trigger(processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+        first = job.table().count()
+        _write(writes[1:])
+        _write(requests[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    whole = PredictionRequestStream(spark, landing, TableStore(spark, os.path.join(scratch, "again")), spark.read.parquet(log))
+    whole.run_to_end()
+    late = lambda answers: answers.where(F.col("requested_at") > F.lit(requests[0][1]["requested_at"][-1].as_py()))
+    assert 0 < first < job.table().count()
+    assert _same(late(job.table()), late(whole.table()))
