@@ -25,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm.tables import written
+
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
 ANSWER_SHARE = 0.25
@@ -168,21 +170,13 @@ def _advance(cursor: list, item: int) -> None:
     cursor[0], cursor[1] = (numbers[place], place) if place < len(numbers) else (None, place)
 
 
-def leaked_items(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Column:
-    """The benchmark items found in a text column, as an array with their place, score and overlaps.
-
-    The index goes to all executors, in shards of about MAX_INDEXED_ITEMS
-    items that are searched one after the other. Items with fewer than two
-    words, and null ones, are never found; null texts hold none.
-    """
+def _indexes(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Iterator[tuple[Broadcast[BenchmarkIndex], bool]]:
+    """Indexes of about MAX_INDEXED_ITEMS items each, built one at a time, and whether there are several."""
     shards = -(-max(1, benchmark.count()) // MAX_INDEXED_ITEMS)
     items = benchmark.select(F.col(id_column).cast("long"), F.col(text_column))
-    found = []
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).collect()
-        index = benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows]))
-        found.append(_searched(text, index))
-    return reduce(F.concat, found)
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows])), shards > 1
 
 
 def _searched(text: Column, index: Broadcast[BenchmarkIndex]) -> Column:
@@ -195,11 +189,22 @@ def _searched(text: Column, index: Broadcast[BenchmarkIndex]) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row for each benchmark item found in each row of `docs`: the id and the fields of `leaked_items`."""
-    return (docs.select(F.col(id_column), leaked_items(F.col(text_column), benchmark).alias("found"))
-            .select(id_column, F.inline("found")))
+    """One row for each benchmark item found in each row of `docs`: the id, and the item with its place, score and overlaps.
+
+    Items with fewer than two words, and null ones, are never found; null
+    texts hold none. A benchmark beyond MAX_INDEXED_ITEMS is searched in
+    several passes over `docs`, so no task holds more than one index.
+    """
+    found = []
+    for index, several in _indexes(benchmark):
+        here = docs.select(F.col(id_column), _searched(F.col(text_column), index).alias("found")).select(id_column, F.inline("found"))
+        found.append(written(here, "leaks") if several else here)
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows of `docs` in which no benchmark item is found, as they are."""
-    return docs.where(F.size(leaked_items(F.col(text_column), benchmark)) == 0)
+    """The rows of `docs` in which no benchmark item is found, as they are; one pass for each index."""
+    for index, several in _indexes(benchmark):
+        docs = docs.where(F.size(_searched(F.col(text_column), index)) == 0)
+        docs = written(docs, "leaks") if several else docs
+    return docs

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from hourcast.llm import decontamination
 from hourcast.llm.decontamination import LEAST_OVERLAP, BenchmarkIndex, drop_contaminated, find_leaks
 from hourcast.llm.language_id import identify_languages
 from hourcast.llm.license_scan import scan_licenses
@@ -134,6 +135,18 @@ def test_leaks(spark, docs):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_large_benchmark_is_searched_in_passes_of_one_index_each(spark, docs, monkeypatch):
+    items = [(i, " ".join(text.split()[:30])) for i, text in enumerate(PROSE)] + [(99, ITEM), (100, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = lambda found: sorted((r.doc_id, r.item_id) for r in found.collect())
+    once, kept = rows(find_leaks(docs, benchmark)), drop_contaminated(docs, benchmark).count()
+    monkeypatch.setattr(decontamination, "MAX_INDEXED_ITEMS", 3)
+    sizes = [len(index.value.items) for index, several in decontamination._indexes(benchmark) if several]
+    assert len(sizes) == 5 and max(sizes) < len(items)
+    assert rows(find_leaks(docs, benchmark)) == once and len(once) > len(PROSE)
+    assert drop_contaminated(docs, benchmark).count() == kept < len(TEXTS)
+
+
 def test_leaks_are_found_with_their_answer_in_another_order():
     question, answer = "which old river runs past nine mills here", "slow green water today"
     index = BenchmarkIndex([(1, f"{question} {answer}"), (2, "gallium melts"), (3, "some quite different words that nobody asks about at all")])
