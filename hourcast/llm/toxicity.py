@@ -94,6 +94,10 @@ def _numbered(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarra
     return list(numbers), np.frombuffer(words, np.int32) if words else np.zeros(0, np.int32), np.array(sizes, np.int64)
 
 
+#: A long text teaches by so many random passages of so many characters.
+SAMPLED_PASSAGES, SAMPLED_CHARS = 20, 1000
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What each n-gram bucket adds to the log-odds of toxic, the bias, and the share of toxic training texts."""
@@ -166,7 +170,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
                    label_column: str = "toxic", sample_rows: int = 2000) -> ToxicityModel:
     """Train on up to `sample_rows` labelled texts of either label, chosen by a hash of their ids.
 
-    Rows without id or label teach nothing.
+    Of texts longer than SAMPLED_PASSAGES times SAMPLED_CHARS, that many
+    random passages are used, so what is learned from has a fixed size at
+    most. Rows without id or label teach nothing.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
         "id IS NOT NULL AND label IN (0, 1)")
@@ -175,8 +181,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         [tuple(row) for label in (0, 1)
          for row in known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()],
         known.schema)
+    text, starts = F.col("text"), F.length("text") - SAMPLED_CHARS
+    passages = F.transform(F.sequence(F.lit(1), F.lit(SAMPLED_PASSAGES)),
+                           lambda k: text.substr((F.pmod(F.xxhash64("id", k), starts) + 1).cast("int"), F.lit(SAMPLED_CHARS)))
+    used = F.when(F.length("text") > SAMPLED_PASSAGES * SAMPLED_CHARS, F.array_join(passages, " ")).otherwise(text)
     rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .join(F.broadcast(sample), "id").select("text", "label").collect())
+            .join(F.broadcast(sample), "id").select(used.alias("text"), "label").collect())
     base_rate = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit([row["text"] for row in rows], [row["label"] for row in rows], base_rate)
 

@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_toxic
-from hourcast.llm.toxicity import toxicity, train_toxicity
+from hourcast.llm import toxicity as toxicity_module
+from hourcast.llm.toxicity import SAMPLED_CHARS, SAMPLED_PASSAGES, toxicity, train_toxicity
 
 
 def _text(rng: random.Random, insult: str | None) -> str:
@@ -42,3 +43,12 @@ def test_texts_without_words_are_not_dropped_as_toxic(spark, scratch):
     spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     kept = {r.doc_id for r in drop_toxic(spark, docs, scratch).collect()}
     assert kept == {*range(0, 60, 2), 60, 61, 62}
+
+
+def test_what_is_learned_from_has_a_fixed_size(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(toxicity_module, "fit", lambda texts, toxic, rate: taught.extend(texts))
+    docs = spark.createDataFrame([(0, "calm " * 500_000), (1, "short"), (2, None)], "doc_id long, text string")
+    train_toxicity(docs, spark.createDataFrame([(0, 0), (1, 1), (2, 0)], "doc_id long, toxic int"))
+    size = SAMPLED_PASSAGES * (SAMPLED_CHARS + 1)
+    assert sorted(len(text or "") for text in taught) == [0, 5, size - 1]
