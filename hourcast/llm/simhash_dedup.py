@@ -1,17 +1,17 @@
 """Near-duplicate texts by SimHash, found with Golay-code keys.
 
 Two 64-bit fingerprints link when they differ in at most three bits. They are
-cut into segments of 23, 23 and 18 bits. In the perfect Golay code each
+cut into segments of 22, 21 and 21 bits. In the perfect Golay code each
 23-bit word is within three bits of exactly one codeword, and for two words at
 most one bit apart the nearest codeword of one is within four bits of the
 other. So one side is stored under its nearest codeword, the other looks under
 its one or six near codewords, and a one-bit error in a segment is no obstacle.
 
-Three errors leave at most one error in each of two segments. The five key
-kinds in `KEYS` cover every way to spread them: both long segments within one
-bit; or, when a long segment has two or more errors, the other two segments,
-one of them exact and the other within one bit. Each key has 24 to 35 bits,
-and every pair that meets under a key is verified.
+Three errors either spare a segment, and then leave at most one error in one of
+the others, or put one error into each. `KEYS` has a key for every such way: a
+segment as it is with the codeword of another, or an unharmed half of each
+outer segment with the codeword of the middle one. Each key tells about 2^32
+fingerprints apart, so few meet by chance, and every pair that meets is verified.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ from hourcast.llm.fingerprints import near_codewords, nearest_codeword, simhashe
 from hourcast.llm.tables import in_small_parts, written
 
 MAX_BITS = 3
-SEGMENTS = ((0, 23), (23, 23), (46, 18))
-#: (segment, segment whose nearest codeword counts, whether the first must be exact)
-KEYS = ((0, 1, False), (0, 2, True), (2, 0, True), (1, 2, True), (2, 1, True))
+#: (first bit, bits) of each segment, and of the halves of the outer ones.
+SEGMENTS = ((0, 22), (22, 21), (43, 21))
+LOW_HALVES, HIGH_HALVES = ((0, 11), (11, 11)), ((43, 10), (53, 11))
+#: (pieces that must be equal, number of the segment that may differ in a bit)
+KEYS = (*(((SEGMENTS[same],), near) for same in range(3) for near in range(3) if same != near),
+        *(((low, high), 1) for low in LOW_HALVES for high in HIGH_HALVES))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -47,13 +50,12 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     """(a, b), a < b: all pairs of the distinct values of `fingerprints(fingerprint)` within three bits."""
-    keys = fingerprints.mapInArrow(_keys, "key long, fingerprint long, stored boolean")
+    keys = fingerprints.mapInArrow(fingerprint_keys, "key long, fingerprint long, stored boolean")
     stored = keys.where("stored").select("key", F.col("fingerprint").alias("a"))
     looked_up = keys.where("NOT stored").select("key", F.col("fingerprint").alias("b"))
     return (stored.join(looked_up, "key")
-            .where(F.col("a") != F.col("b"))
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -93,28 +95,27 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fingerprint_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, fingerprint, stored): the keys each fingerprint is stored under, and those it is looked up by."""
     for batch in batches:
         values = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        parts = [(values.view(np.uint64) >> np.uint64(start)).astype(np.int64) & ((1 << width) - 1)
-                 for start, width in SEGMENTS]
-        nearest = [nearest_codeword(part) for part in parts]
-        near = [near_codewords(part) for part in parts]
-        for kind, (first, second, exact) in enumerate(KEYS):
-            one = parts[first] if exact else nearest[first]
-            yield _key_batch(kind, one, nearest[second], values, True)
-            codes, present = near[second]
-            if exact:
-                firsts, known = one[:, None], np.ones((len(values), 1), bool)
-            else:
-                firsts, known = near[first]
-            for i in range(firsts.shape[1]):
-                for j in range(codes.shape[1]):
-                    rows = known[:, i] & present[:, j]
-                    yield _key_batch(kind, firsts[rows, i], codes[rows, j], values[rows], False)
-
-
-def _key_batch(kind: int, first: np.ndarray, second: np.ndarray, values: np.ndarray, stored: bool) -> pa.RecordBatch:
-    keys = (np.int64(kind) << 40) | (first << 12) | second
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values), pa.array(np.full(len(keys), stored))],
+        segments = [_bits(values, *segment) for segment in SEGMENTS]
+        nearest = [nearest_codeword(segment) for segment in segments]
+        near = [near_codewords(segment) for segment in segments]
+        for kind, (pieces, other) in enumerate(KEYS):
+            same = np.full(len(values), kind, np.int64)
+            for start, width in pieces:
+                same = same << width | _bits(values, start, width)
+            yield _key_batch(same, nearest[other], values, True)
+            codes, present = near[other]
+            for codewords, rows in zip(codes.T, present.T, strict=True):
+                yield _key_batch(same[rows], codewords[rows], values[rows], False)
+
+
+def _bits(values: np.ndarray, start: int, width: int) -> np.ndarray:
+    return (values.view(np.uint64) >> np.uint64(start)).astype(np.int64) & ((1 << width) - 1)
+
+
+def _key_batch(same: np.ndarray, codewords: np.ndarray, values: np.ndarray, stored: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(same << 12 | codewords), pa.array(values), pa.array(np.full(len(values), stored))],
                                       ["key", "fingerprint", "stored"])

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import connected_components
 from hourcast.llm.fingerprints import near_codewords, nearest_codeword, simhashes
-from hourcast.llm.simhash_dedup import drop_near_duplicates, fingerprint_links, near_duplicates
+from hourcast.llm.simhash_dedup import KEYS, drop_near_duplicates, fingerprint_keys, fingerprint_links, near_duplicates
 
 
 def _simhash(text: str | None) -> int:
@@ -64,6 +65,16 @@ def test_links_are_all_pairs_within_three_bits(spark):
         (a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
 
 
+def test_unrelated_fingerprints_rarely_meet_under_a_key():
+    values = np.random.default_rng(5).integers(-(1 << 63), (1 << 63) - 1, 100_000)
+    keys = pa.Table.from_batches(fingerprint_keys([pa.record_batch([values], ["fingerprint"])])).to_pandas()
+    stored, looked_up = keys[keys.stored].key.value_counts(), keys[~keys.stored].key.value_counts()
+    assert stored.sum() == len(KEYS) * len(values)
+    itself = len(KEYS) * len(values)  # each is found under its own keys
+    met = (stored * looked_up.reindex(stored.index, fill_value=0)).sum() - itself
+    assert met < 0.01 * len(values)
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(200, 201), (201, 202), (202, 200)]
     links += [(300, 300), (301, None), (5, 4)]
