@@ -16,7 +16,8 @@ from hourcast.llm.weak_labels import fit_votes
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of these languages: English, German, French and Spanish.
+KNOWN_LANGUAGES = ("en", "de", "fr", "es")
 FUNCTION_WORDS = (
     "a and are as at be by for from in is it of on or that the this to was with "
     "als auch auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
@@ -36,13 +37,15 @@ def _vote(good: Column | None, bad: Column) -> Column:
     return vote if good is None else vote.when(good, 1)
 
 
-def measured(docs: DataFrame, text_column: str = "text", carried: tuple[str, ...] = ("*",)) -> DataFrame:
+def measured(docs: DataFrame, text_column: str = "text", carried: tuple[str, ...] = ("*",),
+             language_column: str | None = None) -> DataFrame:
     """The `carried` columns of `docs` as a struct `doc`, with counts taken over the whole text.
 
     Words are runs without ASCII white space; null and empty texts have none.
     n_dup_lines counts lines with a word that equal an earlier line of the
     text, n_repeat_words the words inside three-word windows that occur twice
-    or more in it.
+    or more in it. known_language says whether the text is declared to be in
+    one of KNOWN_LANGUAGES.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     bare = F.btrim("text", F.lit(SPACE))
@@ -54,11 +57,12 @@ def measured(docs: DataFrame, text_column: str = "text", carried: tuple[str, ...
     same = lambda window, i: F.coalesce(F.get("windows", i)["words"] == window["words"], F.lit(False))
     repeated = F.filter("windows", lambda window, i: same(window, i - 1) | same(window, i + 1))
     covered = F.transform("repeated", lambda at, i: F.coalesce(F.least(F.get("repeated", i + 1) - at, F.lit(3)), F.lit(3)))
-    return (docs.select(F.struct(*carried).alias("doc"), text)
+    known = F.coalesce(F.col(language_column).isin(*KNOWN_LANGUAGES), F.lit(False)) if language_column else F.lit(False)
+    return (docs.select(F.struct(*carried).alias("doc"), text, known.alias("known_language"))
             .withColumn("words", F.when(bare == "", F.array().cast("array<string>"))
                         .otherwise(F.split(bare, r"[\x20\x09-\x0D]+")))
             .withColumn("full_lines", full_lines)
-            .select("doc", "words",
+            .select("doc", "words", "known_language",
                     F.size("words").cast("long").alias("n_words"),
                     (F.char_length("text") - _count(F.col("text"), SPACE)).cast("long").alias("word_chars"),
                     _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
@@ -78,12 +82,13 @@ def voting_rules() -> dict[str, Column]:
     """The vote of each rule, from the counts of `measured`.
 
     Marks of prose speak for a text or against it. Marks of junk speak only
-    against it: their absence proves nothing.
+    against it: their absence proves nothing. Likewise a lack of function words
+    says something only in languages whose function words are known.
     """
     words, chars = F.col("n_words"), F.col("word_chars")
     per_word = lambda count: F.try_divide(F.col(count), words)
     return {
-        "function_words": _vote(per_word("n_function_words") >= 0.15, per_word("n_function_words") < 0.05),
+        "function_words": _vote(per_word("n_function_words") >= 0.15, F.col("known_language") & (per_word("n_function_words") < 0.05)),
         "sentences": _vote(per_word("n_sentences").between(0.02, 0.3), ~per_word("n_sentences").between(0.01, 0.5)),
         "word_length": _vote(None, ~F.try_divide(chars, words).between(2, 12)),
         "symbols": _vote(None, per_word("n_symbols") > 0.2),
@@ -95,16 +100,17 @@ def voting_rules() -> dict[str, Column]:
 
 
 def judge_quality(docs: DataFrame, text_column: str = "text", carried: tuple[str, ...] = ("*",),
-                  least_probability: float = 0.5) -> DataFrame:
+                  least_probability: float = 0.5, language_column: str | None = None) -> DataFrame:
     """One row for each of `docs`, its `carried` columns in struct `doc`, with its counts, votes, quality_probability, base_failed and kept.
 
     base_failed marks texts of under 50 words and texts with over half of
     their words in repeated phrases; they are never kept. Rules have no vote
     on null and empty texts except the one on length. Repeated rows are judged
     alike and each counts as evidence; an empty table gives an empty result.
+    `language_column` may hold language codes; null is an unknown language.
     """
     rules = voting_rules()
-    voted = written(measured(docs, text_column, carried).withColumns(rules), "quality")
+    voted = written(measured(docs, text_column, carried, language_column).withColumns(rules), "quality")
     model = fit_votes(voted, tuple(rules), prior=0.8)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (voted.withColumn("quality_probability", model.probability())

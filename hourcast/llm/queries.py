@@ -24,7 +24,7 @@ TOXIC_FROM = 0.3
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are worth training on, with the counts behind the verdict."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"), carried=("doc_id",))
+    judged = judge_quality(read_table(spark, data_dir, "documents"), carried=("doc_id",), language_column="lang")
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "quality_probability")
 

@@ -85,3 +85,11 @@ def test_quality_counts_and_limits(spark, separators):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         failed.add(row.base_failed)
     assert failed == {True, False}
+
+
+def test_function_words_say_nothing_against_texts_in_other_languages(spark):
+    text = "rzeka kamień poranek cicho płynie. " * 20
+    rows = [(i, text, lang) for i, lang in enumerate(["pl", None, "en", "de"])]
+    votes = {r.doc.lang: r.function_words for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), language_column="lang").collect()}
+    assert votes == {"pl": None, None: None, "en": 0, "de": 0}
