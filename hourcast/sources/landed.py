@@ -45,14 +45,14 @@ def cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_text(spark: SparkSession, path: str, schema: T.StructType,
-              quote: str = '"') -> DataFrame:
+              quote: str = '"', line_breaks: bool = False) -> DataFrame:
     """Read comma-separated landed text with a header and a fixed schema.
 
     ``\\N`` and empty fields are NULL, as are fields that do not parse as
-    their column type. Quoted fields may hold commas, line breaks and doubled
-    quotes; a file is then read by a single task, so land many files rather
-    than a large one. ``quote=''`` splits on every comma and line end, ignoring
-    quotes.
+    their column type. Quoted fields may hold commas and doubled quotes;
+    ``quote=''`` splits on every comma instead. A line is a record, so many
+    tasks share a large file. With ``line_breaks`` quoted fields may hold line
+    breaks too, and a file is read by a single task: land many files then.
     """
     return (spark.read.schema(schema)
             .option("header", True)
@@ -60,15 +60,15 @@ def scan_text(spark: SparkSession, path: str, schema: T.StructType,
             .option("nullValue", "\\N")
             .option("quote", quote if quote else "\u0000")
             .option("escape", quote if quote else "\\")
-            .option("multiLine", bool(quote))
+            .option("multiLine", line_breaks)
             .csv(path))
 
 
-def scan_incident_text(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+def scan_incident_text(spark: SparkSession, path: str, quote: str = '"', line_breaks: bool = False) -> DataFrame:
     """Landed incident text files: the ten positional incident columns."""
-    return scan_text(spark, path, schemas.INCIDENT_TEXT, quote)
+    return scan_text(spark, path, schemas.INCIDENT_TEXT, quote, line_breaks)
 
 
-def scan_weather_text(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+def scan_weather_text(spark: SparkSession, path: str, quote: str = '"', line_breaks: bool = False) -> DataFrame:
     """Landed weather text files: the six positional weather columns."""
-    return scan_text(spark, path, schemas.WEATHER_DAILY, quote)
+    return scan_text(spark, path, schemas.WEATHER_DAILY, quote, line_breaks)
