@@ -65,6 +65,12 @@ def test_links_are_all_pairs_within_three_bits(spark):
         (a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
 
 
+def test_keys_are_not_gathered_for_a_broadcast(spark, capsys):
+    fingerprint_links(spark.range(1000).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_unrelated_fingerprints_rarely_meet_under_a_key():
     values = np.random.default_rng(5).integers(-(1 << 63), (1 << 63) - 1, 100_000)
     keys = pa.Table.from_batches(fingerprint_keys([pa.record_batch([values], ["fingerprint"])])).to_pandas()
