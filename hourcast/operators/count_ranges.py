@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.joins import join_small
 from hourcast.operators.model import LABEL, feature_array, forest_pipeline
+from hourcast.schemas import FEATURES
 
 TREES = 25
 DEPTH = 10
 LEAF_ROWS = 25
 LOW, HIGH = 0.1, 0.9
+#: A task sums about so many shares at a time.
+SHARES_TOGETHER = 500_000
 
 
 @dataclass
@@ -33,10 +36,14 @@ class RangeForest:
         """``rows`` with ``low`` and ``high``; rows with equal features get equal ranges.
 
         All nine features must be present. Each different feature row is
-        looked up once, and its leaves are summed in the task that has it.
+        looked up once, and its leaves are summed in the task that has it. The
+        more different counts the leaves hold, the fewer rows a task gets.
         """
         keyed = rows.withColumn("_features", feature_array(rows))
-        wanted = _leaves(self.model, keyed.dropDuplicates(["_features"]), "_features")
+        leaf_shares = self.leaves.groupBy("tree", "leaf").count().agg(F.avg("count")).first()[0] or 0
+        tasks = 1 + int(rows.count() * self.trees * leaf_shares / SHARES_TOGETHER)
+        different = keyed.select("_features", *FEATURES).repartition(tasks, "_features").dropDuplicates(["_features"])
+        wanted = _leaves(self.model, different, "_features")
         expected = (join_small(wanted, self.leaves, ["tree", "leaf"], "inner", bound=self.leaves)
                     .groupBy("_features", LABEL).agg(F.sum("share").alias("share"))
                     .groupBy("_features").agg(F.array_sort(F.collect_list(F.struct(LABEL, "share"))).alias("counts")))

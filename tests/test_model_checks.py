@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.operators import count_ranges
 from hourcast.operators import model as M
 from hourcast.operators.count_ranges import fit_ranges
 from hourcast.operators.model_checks import error_by_lead, exchanged, forecasts_by_lead, permutation_importances
@@ -46,6 +47,17 @@ def test_ranges_hold_four_in_five_unseen_counts_at_every_hour(history):
     assert known[0] <= min(r.low for r in found) and max(r.high for r in found) <= known[1]
 
 
+def test_more_tasks_share_the_counts_of_more_leaves(history, monkeypatch):
+    forest, rows = fit_ranges(history, trees=3, depth=3), history.limit(500).checkpoint()
+    dealt = []
+    leaves = count_ranges._leaves
+    monkeypatch.setattr(count_ranges, "_leaves", lambda model, some, *columns: dealt.append(some.rdd.getNumPartitions()) or leaves(model, some, *columns))
+    found = [sorted(forest.ranges(rows).select("day", "hour", "low", "high").collect())]
+    monkeypatch.setattr(count_ranges, "SHARES_TOGETHER", 1000)
+    found.append(sorted(forest.ranges(rows).select("day", "hour", "low", "high").collect()))
+    assert found[0] == found[1] and dealt[0] == 1 and dealt[1] > 10
+
+
 def test_only_features_that_matter_raise_the_error(history):
     train, test = (history.where(F.col("split") == part) for part in ("train", "test"))
     model = M.fit_count_model(train, num_trees=10, max_depth=6)
