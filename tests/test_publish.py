@@ -93,3 +93,24 @@ def test_republishing_builds_on_the_store(spark, tiny_dir, scratch):
     got = second.where("store_table = 'profile' AND row_key = 'ALL' AND family = 'count'")
     assert doubled.exceptAll(got.select("row_key", "family", "qualifier", "value")).count() == 0
     assert second.count() == first.count()
+
+
+def test_publishing_reads_the_write_log_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    cell = "store_table string, row_key string, family string, qualifier string, value double"
+    log = spark.createDataFrame([("profile", "ALL", "count", str(i), float(i)) for i in range(24)], cell).select(
+        "store_table", "row_key", "family", "qualifier", counted("value").alias("value"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("version_ts"), F.col("qualifier").cast("bigint").alias("seq"))
+    existing = log.groupBy("store_table", "row_key", "family", "qualifier").agg(
+        F.max("value").alias("value"), F.max("version_ts").alias("version_ts"), F.max(F.col("seq") + F.col("value").cast("bigint")).alias("seq"))
+    cells = spark.createDataFrame([("ALL", "count", "7", 70.0)], "row_key string, family string, qualifier string, value double")
+    after = model_jobs.publish(spark, TableStore(spark, scratch), existing, cells, "profile", model_jobs.publish_time(), "a")
+    found = {r.qualifier: (r.value, r.seq) for r in after.collect()}
+    assert found == {str(i): (float(i), 2 * i) for i in range(24)} | {"7": (70.0, 47)}
+    assert read.value == 24
