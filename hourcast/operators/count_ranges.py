@@ -30,7 +30,7 @@ SHARES_TOGETHER = 500_000
 class RangeForest:
     model: PipelineModel
     trees: int
-    leaves: DataFrame  # tree, leaf, crime_count, share
+    leaves: DataFrame  # tree, leaf, and as arrays crime_count and share
 
     def ranges(self, rows: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
         """``rows`` with ``low`` and ``high``; rows with equal features get equal ranges.
@@ -38,13 +38,15 @@ class RangeForest:
         All nine features must be present. Each different feature row is
         looked up once, and its leaves are summed in the task that has it. The
         more different counts the leaves hold, the fewer rows a task gets.
+        A leaf is one row, so there are few to join however many counts they hold.
         """
         keyed = rows.withColumn("_features", feature_array(rows))
-        leaf_shares = self.leaves.groupBy("tree", "leaf").count().agg(F.avg("count")).first()[0] or 0
+        leaf_shares = self.leaves.agg(F.avg(F.size("share"))).first()[0] or 0
         tasks = 1 + int(rows.count() * self.trees * leaf_shares / SHARES_TOGETHER)
         different = keyed.select("_features", *FEATURES).repartition(tasks, "_features").dropDuplicates(["_features"])
         wanted = _leaves(self.model, different, "_features")
         expected = (join_small(wanted, self.leaves, ["tree", "leaf"], "inner", bound=self.leaves)
+                    .select("_features", F.inline(F.arrays_zip(LABEL, "share")))
                     .groupBy("_features", LABEL).agg(F.sum("share").alias("share"))
                     .groupBy("_features").agg(F.array_sort(F.collect_list(F.struct(LABEL, "share"))).alias("counts")))
         found = expected.select("_features", self._percentile(low).alias("low"), self._percentile(high).alias("high"))
@@ -74,6 +76,6 @@ def fit_ranges(train: DataFrame, trees: int = TREES, depth: int = DEPTH, leaf_ro
     pipeline.getStages()[1].setMinInstancesPerNode(leaf_rows).setLeafCol("leaf")
     model = pipeline.fit(train)
     counts = _leaves(model, train, LABEL).groupBy("tree", "leaf", LABEL).agg(F.count(F.lit(1)).alias("rows"))
-    sizes = counts.groupBy("tree", "leaf").agg(F.sum("rows").alias("all_rows"))
-    leaves = counts.join(sizes, ["tree", "leaf"]).select("tree", "leaf", LABEL, (F.col("rows") / F.col("all_rows")).alias("share"))
+    leaves = (counts.groupBy("tree", "leaf").agg(F.sum("rows").alias("all_rows"), F.collect_list(F.struct(LABEL, "rows")).alias("found"))
+              .select("tree", "leaf", F.col(f"found.{LABEL}"), F.transform("found", lambda c: c["rows"] / F.col("all_rows")).alias("share")))
     return RangeForest(model, trees, leaves.checkpoint(eager=True))

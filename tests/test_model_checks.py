@@ -58,6 +58,14 @@ def test_more_tasks_share_the_counts_of_more_leaves(history, monkeypatch):
     assert found[0] == found[1] and dealt[0] == 1 and dealt[1] > 10
 
 
+def test_a_leaf_is_one_row_however_many_counts_it_holds(history):
+    """So that the leaves stay few enough to be sent to the rows, and not the rows to them."""
+    forest = fit_ranges(history, trees=3, depth=3)
+    leaves = forest.leaves.collect()
+    assert 3 < len(leaves) == len({(r.tree, r.leaf) for r in leaves}) <= 3 * 2 ** 3
+    assert all(len(set(r.crime_count)) == len(r.share) > 1 and sum(r.share) == pytest.approx(1) for r in leaves)
+
+
 def test_only_features_that_matter_raise_the_error(history):
     train, test = (history.where(F.col("split") == part) for part in ("train", "test"))
     model = M.fit_count_model(train, num_trees=10, max_depth=6)
