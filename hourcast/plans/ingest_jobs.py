@@ -45,13 +45,16 @@ def build_hourly_rollup(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def build_hourly_from_text(spark: SparkSession, incident_path: str, weather_path: str,
-                           store: TableStore | None = None) -> DataFrame:
-    """Write the tables ``incidents``, ``weather`` and ``hourly`` from folders of landed text."""
+                           store: TableStore | None = None, line_breaks: bool = False) -> DataFrame:
+    """Write the tables ``incidents``, ``weather`` and ``hourly`` from folders of landed text.
+
+    With ``line_breaks`` quoted fields may hold line breaks, and a file is read by a single task.
+    """
     store = _store(spark, store, "build_hourly_from_text")
     incidents = store.create(
-        ingest.normalize_incidents(landed.scan_incident_text(spark, incident_path)), "incidents")
+        ingest.normalize_incidents(landed.scan_incident_text(spark, incident_path, line_breaks=line_breaks)), "incidents")
     weather = store.create(
-        ingest.normalize_weather(landed.scan_weather_text(spark, weather_path)), "weather")
+        ingest.normalize_weather(landed.scan_weather_text(spark, weather_path, line_breaks=line_breaks)), "weather")
     return store.create(rollup.hourly_counts(incidents, weather), "hourly")
 
 
