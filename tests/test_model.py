@@ -141,6 +141,24 @@ def test_cross_validation_mechanics(spark):
     assert best.rank == 1
 
 
+def test_cross_validation_grows_all_trees_of_a_large_forest_in_small_fits(spark, monkeypatch):
+    rows = M.complete_rows(profiles.add_calendar_features(_planted_hourly(spark, days=40)))
+    grown, whole = [], M.forest_pipeline
+
+    def noted(num_trees, max_depth, seed=M.FOREST_SEED):
+        grown.append((num_trees, seed))
+        return whole(num_trees, max_depth, seed)
+
+    monkeypatch.setattr(M, "forest_pipeline", noted)
+    monkeypatch.setattr(M, "TUNE_FIT_STEPS", 0)  # as with many rows
+    out = M.cross_validate(rows, trees=(25,), depths=(8,), folds=2).collect()
+    assert sorted(n for n, _ in grown) == [8, 8, 8, 8, 9, 9] and len({seed for _, seed in grown}) == 3
+    # The same folds, with each forest fitted whole.
+    fold = F.pmod(F.xxhash64(F.lit(M.SPLIT_SEED), *rows.columns), F.lit(2))
+    errors = [M.rmse(whole(25, 8).fit(rows.where(fold != part)).transform(rows.where(fold == part))) for part in range(2)]
+    assert [r.mean_rmse for r in out] == [pytest.approx(sum(errors) / 2, rel=0.1)]
+
+
 def test_random_split_method_is_complete(spark):
     rows = M.complete_rows(profiles.add_calendar_features(_planted_hourly(spark, days=30)))
     split = M.split_train_test(rows, method="random")
