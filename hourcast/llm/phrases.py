Phrase mining: look up pairs of words for many pieces at once

Symptom: common_phrases (phrase mining) took more CPU seconds for each GB as the input grew, because more words count as frequent in a larger table.
Evidence: over 0.5 GB, two of three passes over the texts took 408 of 577 task seconds; splitting the texts was a small part, single steps for each pair of frequent words the rest.
Fix: the passes take the words of many pieces together and find frequent pairs and the length of phrases with whole-array steps. The counts and the phrases stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1365 -> 1305 s, shuffle 1.06 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.55 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14740 -> 11659 s, shuffle 19.01 -> 9.61 GB, spill 11.05 -> 3.36 GB, read 31.40 -> 25.85 GB, longest task 181 -> 91 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 0.6 GB of input CPU 668 -> 559 s, shuffle 0.24 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.74 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +38,8 @@ BITMAPS = 1024
 HELD = 300_000
 #: A task remembers for so many words of a language whether they are frequent.
 KNOWN = 50_000
+#: An odd factor below 2**31, so that products with checksums fit into 64 bits.
+MIXED = 1_640_531_527
 COUNTS = "lang string, phrase string, count long"
 
 
@@ -55,7 +56,7 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST_COUNT, la
     repeated rows count each time; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
-    words = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, lambda lang, words: words), COUNTS)), "phrases")
+    words = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, lambda lang, words: list(filter(None, words))), COUNTS)), "phrases")
     frequent = words.where(F.col("count") >= least)
     common_words = _bitmap(frequent.select((F.crc32(F.concat("lang", "phrase")) % (BITMAP * BITMAPS)).alias("bit")))
     pairs = _summed(texts.mapInArrow(lambda batches: _pairs(batches, common_words), "bit long, count long"))
@@ -88,16 +89,26 @@ def _phrase_counts(texts: DataFrame, common_words: bytes, common_pairs: bytes, l
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
-    """The language and the words of each piece."""
+    """The language and the words of many pieces at a time, with an empty word behind each piece."""
+    held: defaultdict[bytes, list[bytes]] = defaultdict(list)
+    room = HELD // 10
     for batch in batches:
         for lang, text in zip(*batch.columns, strict=True):
             lang = lang.as_py().encode("utf-8")
             for piece in text.as_py().encode("utf-8").translate(PIECES).split(b"\n"):
-                yield lang, piece.split()
+                words = piece.split()
+                held[lang] += words
+                held[lang].append(b"")
+                room -= len(words) + 1
+                if room <= 0:
+                    yield from held.items()
+                    held.clear()
+                    room = HELD // 10
+    yield from held.items()
 
 
 def _counted(batches: Iterator[pa.RecordBatch], of: Callable[[bytes, list[bytes]], list[bytes]]) -> Iterator[pa.RecordBatch]:
-    """How often a task finds what `of(language, words)` gives for each piece of its texts."""
+    """How often a task finds what `of(language, words)` gives for the pieces of its texts."""
     held: defaultdict[bytes, Counter[bytes]] = defaultdict(Counter)
     room = HELD
     for lang, words in _pieces(batches):
@@ -121,67 +132,77 @@ def _count_rows(held: dict[bytes, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], common_words: bytes) -> Iterator[pa.RecordBatch]:
-    """How often the checksums of neighbouring frequent words come up in a task."""
-    common, held = _Common(common_words), []
+    """How often the bits of neighbouring frequent words come up in a task."""
+    common, held, room = _Common(common_words), [], 4 * HELD
     for lang, words in _pieces(batches):
-        for stretch in common.stretches(lang, words):
-            held += common.pairs(lang, stretch)
-        if len(held) >= 4 * HELD:
+        numbers = common.numbers(lang, words)
+        held.append(common.pairs(numbers, _followed(np.flatnonzero(numbers))))
+        room -= len(held[-1])
+        if room <= 0:
             yield _pair_rows(held)
-            held = []
-    yield _pair_rows(held)
+            held, room = [], 4 * HELD
+    if held:
+        yield _pair_rows(held)
 
 
-def _pair_rows(pairs: list[int]) -> pa.RecordBatch:
-    bits, counts = np.unique(np.array(pairs, np.int64), return_counts=True)
+def _pair_rows(pairs: list[np.ndarray]) -> pa.RecordBatch:
+    bits, counts = np.unique(np.concatenate(pairs), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts)], ["bit", "count"])
 
 
+def _followed(places: np.ndarray) -> np.ndarray:
+    """Those of rising places whose next place is there too."""
+    return places[:-1][np.diff(places) == 1]
+
+
+class _Numbers(dict[bytes, int]):
+    """For words of a language their checksums, or 0 for rare ones, by a bitmap of the checksums."""
+
+    def __init__(self, lang: bytes, bitmap: bytes):
+        self.lang, self.bitmap = crc32(lang), bitmap
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN:
+            self.clear()
+        checksum = crc32(word, self.lang)
+        bit = checksum % (8 * len(self.bitmap))
+        self[word] = number = (checksum or 1) if word and self.bitmap[bit >> 3] >> (bit & 7) & 1 else 0
+        return number
+
+
 class _Common:
-    """Which words of a language are frequent, by a bitmap of their checksums."""
+    """Which words of each language are frequent, and a bit for each pair of them."""
 
     def __init__(self, bitmap: bytes):
         self.bitmap, self.bits = bitmap, 8 * len(bitmap)
-        self.known: defaultdict[bytes, dict[bytes, int]] = defaultdict(dict)  # checksum of a frequent word, or 0
-
-    def _checksum(self, lang: bytes, word: bytes) -> int:
-        if len(self.known[lang]) >= KNOWN:
-            self.known[lang].clear()
-        checksum = crc32(word, crc32(lang))
-        bit = checksum % self.bits
-        self.known[lang][word] = found = crc32(b" ", checksum) or 1 if self.bitmap[bit >> 3] >> (bit & 7) & 1 else 0
-        return found
-
-    def stretches(self, lang: bytes, words: list[bytes]) -> Iterator[list[bytes]]:
-        """The words in stretches of two or more without a rare one."""
-        known, start = self.known[lang], 0
-        for end, word in enumerate(words):
-            if not (known[word] if word in known else self._checksum(lang, word)):
-                if end - start > 1:
-                    yield words[start:end]
-                start = end + 1
-        if len(words) - start > 1:
-            yield words[start:]
-
-    def pairs(self, lang: bytes, stretch: list[bytes]) -> list[int]:
-        """The bit of each word with the next one."""
-        known, bits = self.known[lang], self.bits
-        return [crc32(after, known.get(word) or self._checksum(lang, word)) % bits for word, after in pairwise(stretch)]
+        self.known: dict[bytes, _Numbers] = {}
+
+    def numbers(self, lang: bytes, words: list[bytes]) -> np.ndarray:
+        """Each word's number, 0 for rare words and the ends of pieces."""
+        if lang not in self.known:
+            self.known[lang] = _Numbers(lang, self.bitmap)
+        return np.fromiter(map(self.known[lang].__getitem__, words), np.int64, len(words))
+
+    def pairs(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The bits of the words at these places with the next ones."""
+        return (numbers[places] * MIXED + numbers[places + 1]) % self.bits
 
 
 def _edges(common_words: bytes, common_pairs: bytes) -> Callable[[bytes, list[bytes]], list[bytes]]:
     """The longest phrase from each place of a piece, within stretches where each word and each pair is frequent."""
-    common = _Common(common_words)
+    common, bitmap = _Common(common_words), np.frombuffer(common_pairs, np.uint8)
 
     def edges(lang: bytes, words: list[bytes]) -> list[bytes]:
-        found: list[bytes] = []
-        for stretch in common.stretches(lang, words):
-            start = 0
-            for end, bit in enumerate([*common.pairs(lang, stretch), None], 1):
-                if bit is None or not common_pairs[bit >> 3] >> (bit & 7) & 1:
-                    found += [b" ".join(stretch[i:min(i + LONGEST, end)]) for i in range(start, end - 1)]
-                    start = end
-        return found
+        numbers = common.numbers(lang, words)
+        places = _followed(np.flatnonzero(numbers))
+        bits = common.pairs(numbers, places)
+        places = places[(bitmap[bits >> 3] >> (bits & 7) & 1).astype(bool)]
+        lengths = np.zeros(len(words), np.int64)
+        for length in range(2, LONGEST + 1):
+            lengths[places] = length
+            places = _followed(places)
+        starts = np.flatnonzero(lengths)
+        return [b" ".join(words[i:i + length]) for i, length in zip(starts.tolist(), lengths[starts].tolist(), strict=True)]
 
     return edges
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import pyarrow as pa
+import pytest
 
 from hourcast.llm import phrases
 from hourcast.llm.phrases import collocations
@@ -66,6 +68,27 @@ def test_a_task_passes_its_counts_on_in_parts(monkeypatch):
     assert sum(total.values()) == 5 + 2 + 1 + 8
 
 
+@pytest.mark.parametrize(("held", "known"), [(5, 2), (40, 3), (300_000, 50_000)])
+def test_counts_do_not_depend_on_how_many_words_are_taken_at_once(monkeypatch, held, known):
+    monkeypatch.setattr(phrases, "HELD", held)
+    monkeypatch.setattr(phrases, "KNOWN", known)
+    texts = [("x", "a b c. d a b"), ("y", "a b"), ("x", ""), ("", "..  ,"), ("x", "b c rare a\tb c d a"), ("y", "c d"), ("x", "a b c. d a b")]
+    batch = pa.RecordBatch.from_pydict({"lang": [lang for lang, _ in texts], "text": [text for _, text in texts]})
+    common_words = bytearray(phrases.BITMAP // 8)
+    for word in (lang + word for lang in (b"x", b"y") for word in (b"a", b"b", b"c", b"d")):
+        bit = crc32(word) % phrases.BITMAP
+        common_words[bit >> 3] |= 1 << (bit & 7)
+    pairs = Counter()
+    for row in pa.Table.from_batches(phrases._pairs([batch], bytes(common_words))).to_pylist():
+        pairs[row["bit"]] += row["count"]
+    assert sorted(pairs.values()) == [1, 1, 1, 3, 4, 5]
+    found = Counter()
+    for row in pa.Table.from_batches(phrases._counted([batch], phrases._edges(bytes(common_words), b"\xff" * (phrases.BITMAP // 8)))).to_pylist():
+        found[row["lang"], row["phrase"]] += row["count"]
+    assert found == {("x", "a b c"): 2, ("x", "b c"): 3, ("x", "d a b"): 2, ("x", "a b"): 2, ("y", "a b"): 1, ("y", "c d"): 1,
+                     ("x", "a b c d a"): 1, ("x", "b c d a"): 1, ("x", "c d a"): 1, ("x", "d a"): 1}
+
+
 def test_scores_beyond_64_bits_stay_exact(spark):
     row = spark.sql("SELECT 'en' lang, 'a b' phrase, 2 words, 3000000000000000L count")
     words = spark.sql("SELECT 'en' lang, explode(array('a', 'b')) phrase, 4000000000000001L count")
