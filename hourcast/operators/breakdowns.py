@@ -12,6 +12,9 @@ from hourcast.functions.text import clean_text
 # Size of a geographic cell: 1/100 of a degree.
 CELLS_PER_DEGREE = 100
 
+# Periods of a block's history that one task looks at together; one more is repeated from the stretch before.
+PERIODS_PER_STRETCH = 8
+
 
 def _timed(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("crime_ts").isNotNull())
@@ -85,27 +88,32 @@ def near_repeat_incidents(records: DataFrame, days: int = 14) -> DataFrame:
 
     A record is a repeat if one of the same type and block happened before it,
     at most ``days`` days earlier; records of the same moment don't make each
-    other repeats. Time is cut into periods of ``days`` days, so the moment
-    before lies in the same period or is the last one of the period before.
-    A window then holds one period of a block, however long its history.
+    other repeats. Time is cut into periods of ``days`` days. Within a period
+    all but the first moment are repeats, and the first one is if the last
+    moment before the period is near enough. Several periods of a block make a
+    stretch that one task sees together with the last period before it, so a
+    block's long history is shared out.
     """
     place = ["primary_type", "block"]
+    period = F.floor(F.unix_date(F.to_date("crime_ts")) / days)
+    stretch_of = lambda p: F.floor(p / PERIODS_PER_STRETCH)
     moments = (_timed(records).where(F.col("block").isNotNull() & F.col("primary_type").isNotNull())
                .groupBy(clean_text("primary_type").alias("primary_type"), clean_text("block").alias("block"),
                         "crime_ts")
-               .agg(F.count(F.lit(1)).alias("incidents"))
-               .withColumn("period", F.floor(F.unix_date(F.to_date("crime_ts")) / days))
-               .checkpoint(eager=True))
-    last = (moments.groupBy(*place, (F.col("period") + 1).alias("period"))
-            .agg(F.max("crime_ts").alias("last_of_period_before")))
-    within = Window.partitionBy(*place, "period").orderBy("crime_ts")
-    before = F.coalesce("moment_before", "last_of_period_before")
-    is_repeat = F.col("crime_ts") - before <= F.expr(f"INTERVAL {days} DAYS")
-    return (moments.withColumn("moment_before", F.lag("crime_ts").over(within))
-            .join(last, [*place, "period"], "left")
+               .agg(F.count(F.lit(1)).alias("incidents")))
+    periods = (moments.select("*", period.alias("period"))
+               .select("*", F.explode(F.sequence(stretch_of(F.col("period")), stretch_of(F.col("period") + 1))).alias("stretch"))
+               .repartition(*place, "stretch")
+               .groupBy(*place, "stretch", "period")
+               .agg(F.sum("incidents").alias("incidents"), F.min(F.struct("crime_ts", "incidents")).alias("first"),
+                    F.max("crime_ts").alias("last")))
+    before = F.lag("last").over(Window.partitionBy(*place, "stretch").orderBy("period"))
+    follows = F.col("first.crime_ts") - F.col("before") <= F.expr(f"INTERVAL {days} DAYS")
+    return (periods.withColumn("before", before)
+            .where(F.col("stretch") == stretch_of(F.col("period")))
             .groupBy("primary_type")
             .agg(F.sum("incidents").alias("incidents"),
-                 F.sum(F.when(is_repeat, F.col("incidents")).otherwise(0)).alias("repeats"))
+                 F.sum(F.col("incidents") - F.when(follows, 0).otherwise(F.col("first.incidents"))).alias("repeats"))
             .withColumn("repeat_share", F.col("repeats") / F.col("incidents")))
 
 
