Phrase mining: end phrases before three words that are rare together

Symptom: common_phrases (phrase mining) moved more shuffle data for each GB as the input grew.
Evidence: with five times the input, counting phrases and their beginnings moved some fourteen times as much, nearly all of it phrases that are too rare to be kept: 5.7 million different ones led to 113,000 frequent ones.
Fix: three words in a row are counted like pairs before, by bits in a bitmap of fixed size, and a phrase ends before three words that are rare together. Kept phrases and their counts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1365 -> 1305 s, shuffle 1.06 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.55 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14740 -> 11659 s, shuffle 19.01 -> 9.61 GB, spill 11.05 -> 3.36 GB, read 31.40 -> 25.85 GB, longest task 181 -> 91 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 0.6 GB of input CPU 668 -> 559 s, shuffle 0.24 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.74 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,15 +10,16 @@ A node whose whole flow passes through one edge, in or out, is merged with it:
 such a phrase never stands without the longer one. What is left is scored.
 
 Words below the least count can't be part of a phrase, nor can pairs of
-neighbours, so pieces are cut there too. Bitmaps of fixed size tell which ones
-are frequent; a rare one that they let through costs time, not correctness.
+neighbours or three words in a row, so edges end before them too. Bitmaps of
+fixed size tell which ones are frequent; a rare one that they let through costs
+time, not correctness.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from zlib import crc32
 
 import numpy as np
@@ -58,9 +59,11 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST_COUNT, la
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
     words = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, lambda lang, words: list(filter(None, words))), COUNTS)), "phrases")
     frequent = words.where(F.col("count") >= least)
-    common_words = _bitmap(frequent.select((F.crc32(F.concat("lang", "phrase")) % (BITMAP * BITMAPS)).alias("bit")))
-    pairs = _summed(texts.mapInArrow(lambda batches: _pairs(batches, common_words), "bit long, count long"))
-    phrases = _phrase_counts(texts, common_words, _bitmap(pairs.where(F.col("count") >= least)), least)
+    bitmaps = [_bitmap(frequent.select((F.crc32(F.concat("lang", "phrase")) % (BITMAP * BITMAPS)).alias("bit")))]
+    for _ in "pairs", "threes":
+        bits = _summed(texts.mapInArrow(partial(_longer, bitmaps=tuple(bitmaps)), "bit long, count long"))
+        bitmaps.append(_bitmap(bits.where(F.col("count") >= least)))
+    phrases = _phrase_counts(texts, bitmaps, least)
     return _best(_scored(_standing_alone(phrases), phrases.drop("words").unionByName(frequent), words), best)
 
 
@@ -75,9 +78,9 @@ def _bitmap(bits: DataFrame) -> bytes:
     return b"".join(parts.get(i, bytes(BITMAP // 8)) for i in range(BITMAPS))
 
 
-def _phrase_counts(texts: DataFrame, common_words: bytes, common_pairs: bytes, least: int) -> DataFrame:
+def _phrase_counts(texts: DataFrame, bitmaps: list[bytes], least: int) -> DataFrame:
     """(lang, phrase, words, count) of all phrases of two words or more that occur at least `least` times."""
-    edges = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, _edges(common_words, common_pairs)), COUNTS)
+    edges = written(_summed(texts.mapInArrow(lambda batches: _counted(batches, _edges(*bitmaps)), COUNTS)
                             .withColumn("words", F.size(F.split("phrase", " ")))), "phrases")
     flow = edges.where(F.col("words") == LONGEST)
     levels = [flow]
@@ -131,22 +134,22 @@ def _count_rows(held: dict[bytes, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
                                           pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "count"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], common_words: bytes) -> Iterator[pa.RecordBatch]:
-    """How often the bits of neighbouring frequent words come up in a task."""
-    common, held, room = _Common(common_words), [], 4 * HELD
+def _longer(batches: Iterator[pa.RecordBatch], bitmaps: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    """How often a task finds the bits of phrases one word longer than the bitmaps tell of, if their parts are frequent."""
+    common, held, room = _Common(*bitmaps), [], 4 * HELD
     for lang, words in _pieces(batches):
         numbers = common.numbers(lang, words)
-        held.append(common.pairs(numbers, _followed(np.flatnonzero(numbers))))
+        held.append(common.bits(numbers, _followed(common.frequent(numbers)[-1]), len(bitmaps) + 1))
         room -= len(held[-1])
         if room <= 0:
-            yield _pair_rows(held)
+            yield _bit_rows(held)
             held, room = [], 4 * HELD
     if held:
-        yield _pair_rows(held)
+        yield _bit_rows(held)
 
 
-def _pair_rows(pairs: list[np.ndarray]) -> pa.RecordBatch:
-    bits, counts = np.unique(np.concatenate(pairs), return_counts=True)
+def _bit_rows(held: list[np.ndarray]) -> pa.RecordBatch:
+    bits, counts = np.unique(np.concatenate(held), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts)], ["bit", "count"])
 
 
@@ -171,36 +174,47 @@ class _Numbers(dict[bytes, int]):
 
 
 class _Common:
-    """Which words of each language are frequent, and a bit for each pair of them."""
+    """Where frequent phrases of a language begin, by a bitmap for words, one for pairs and so on."""
 
-    def __init__(self, bitmap: bytes):
-        self.bitmap, self.bits = bitmap, 8 * len(bitmap)
+    def __init__(self, words: bytes, *longer: bytes):
+        self.words, self.size = words, 8 * len(words)
+        self.longer = [np.frombuffer(bitmap, np.uint8) for bitmap in longer]
         self.known: dict[bytes, _Numbers] = {}
 
     def numbers(self, lang: bytes, words: list[bytes]) -> np.ndarray:
         """Each word's number, 0 for rare words and the ends of pieces."""
         if lang not in self.known:
-            self.known[lang] = _Numbers(lang, self.bitmap)
+            self.known[lang] = _Numbers(lang, self.words)
         return np.fromiter(map(self.known[lang].__getitem__, words), np.int64, len(words))
 
-    def pairs(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The bits of the words at these places with the next ones."""
-        return (numbers[places] * MIXED + numbers[places + 1]) % self.bits
+    def bits(self, numbers: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+        """The bits of the phrases of `length` words that begin at these places."""
+        bits = numbers[places]
+        for i in range(1, length):
+            bits = (bits * MIXED + numbers[places + i]) % self.size
+        return bits
 
+    def frequent(self, numbers: np.ndarray) -> list[np.ndarray]:
+        """The places where frequent phrases begin: of one word, of two, and so on for each bitmap."""
+        found = [np.flatnonzero(numbers)]
+        for length, bitmap in enumerate(self.longer, 2):
+            places = _followed(found[-1])
+            bits = self.bits(numbers, places, length)
+            found.append(places[(bitmap[bits >> 3] >> (bits & 7) & 1).astype(bool)])
+        return found
 
-def _edges(common_words: bytes, common_pairs: bytes) -> Callable[[bytes, list[bytes]], list[bytes]]:
-    """The longest phrase from each place of a piece, within stretches where each word and each pair is frequent."""
-    common, bitmap = _Common(common_words), np.frombuffer(common_pairs, np.uint8)
+
+def _edges(*bitmaps: bytes) -> Callable[[bytes, list[bytes]], list[bytes]]:
+    """The longest phrase from each place of a piece whose parts are frequent as far as the bitmaps tell."""
+    common = _Common(*bitmaps)
 
     def edges(lang: bytes, words: list[bytes]) -> list[bytes]:
-        numbers = common.numbers(lang, words)
-        places = _followed(np.flatnonzero(numbers))
-        bits = common.pairs(numbers, places)
-        places = places[(bitmap[bits >> 3] >> (bits & 7) & 1).astype(bool)]
+        found = common.frequent(common.numbers(lang, words))
+        while len(found) < LONGEST:
+            found.append(_followed(found[-1]))
         lengths = np.zeros(len(words), np.int64)
-        for length in range(2, LONGEST + 1):
+        for length, places in enumerate(found[1:], 2):
             lengths[places] = length
-            places = _followed(places)
         starts = np.flatnonzero(lengths)
         return [b" ".join(words[i:i + length]) for i, length in zip(starts.tolist(), lengths[starts].tolist(), strict=True)]
 

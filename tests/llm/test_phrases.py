@@ -79,7 +79,7 @@ def test_counts_do_not_depend_on_how_many_words_are_taken_at_once(monkeypatch, h
         bit = crc32(word) % phrases.BITMAP
         common_words[bit >> 3] |= 1 << (bit & 7)
     pairs = Counter()
-    for row in pa.Table.from_batches(phrases._pairs([batch], bytes(common_words))).to_pylist():
+    for row in pa.Table.from_batches(phrases._longer([batch], (bytes(common_words),))).to_pylist():
         pairs[row["bit"]] += row["count"]
     assert sorted(pairs.values()) == [1, 1, 1, 3, 4, 5]
     found = Counter()
@@ -89,6 +89,16 @@ def test_counts_do_not_depend_on_how_many_words_are_taken_at_once(monkeypatch, h
                      ("x", "a b c d a"): 1, ("x", "b c d a"): 1, ("x", "c d a"): 1, ("x", "d a"): 1}
 
 
+def test_phrases_end_before_three_words_that_are_rare():
+    every, batch = b"\xff" * 4096, pa.RecordBatch.from_pydict({"lang": ["x", "x"], "text": ["a b c", "a b c d, e a b"]})
+    threes = pa.Table.from_batches(phrases._longer([batch], (every, every))).to_pylist()
+    assert sorted(row["count"] for row in threes) == [1, 1, 2]
+    often = next(row["bit"] for row in threes if row["count"] == 2)
+    bitmap = bytearray(4096)
+    bitmap[often >> 3] = 1 << (often & 7)
+    assert phrases._edges(every, every, bytes(bitmap))(b"x", b"a b c d  e a b".split(b" ")) == [b"a b c", b"b c", b"c d", b"e a", b"a b"]
+
+
 def test_scores_beyond_64_bits_stay_exact(spark):
     row = spark.sql("SELECT 'en' lang, 'a b' phrase, 2 words, 3000000000000000L count")
     words = spark.sql("SELECT 'en' lang, explode(array('a', 'b')) phrase, 4000000000000001L count")
